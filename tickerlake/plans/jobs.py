@@ -20,6 +20,7 @@ from tickerlake.operators.staging import stage_companies, stage_prices, stage_pr
 from tickerlake.plans.build import LayerTables, build_layers, check_report, gated_build
 from tickerlake.session import new_workspace
 from tickerlake.sources import raw_store
+from tickerlake.streaming import jobs as streams
 from tickerlake.sources import responses as resp
 from tickerlake.sources.tables import (
     PRICE_FACT_SNAPSHOT,
@@ -382,3 +383,26 @@ def run_return_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def run_distinct_symbols_approx(spark: SparkSession, root: str) -> DataFrame:
     return an.distinct_symbols_approx(_raw_logs(spark, root))
+
+
+# --- streaming -----------------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
+    path = table_path(root, name)
+    return streams.stream_source(spark, path, spark.read.parquet(path).schema)
+
+
+def run_stream_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "stream_ingest_responses")
+    paths = _seed_raw(spark, root, ws, [RAW_DAILY, RAW_WEEKLY, RAW_OVERVIEW])
+    return streams.ingest_stream(_stream(spark, root, RESPONSES), paths, ws)
+
+
+def run_stream_price_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "stream_price_fact_upsert")
+    return streams.upsert_stream(_stream(spark, root, RAW_DAILY), f"{ws}/fct_daily_prices", ws)
+
+
+def run_stream_rolling_metrics(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "stream_rolling_metrics")
+    return streams.metrics_stream(_stream(spark, root, RAW_DAILY), ws)
