@@ -24,6 +24,9 @@ from tickerlake.functions.columns import (
 )
 
 AVERAGE_WINDOWS = (7, 30, 50)
+# Running totals of decimal(28,9) closes; 37 digits leave room to subtract
+# two totals without Spark dropping the ninth decimal place.
+_CUM_TYPE = "decimal(37,9)"
 VOLATILITY_WINDOW = 30
 SHORT_AVERAGE, LONG_AVERAGE = 30, 50
 
@@ -66,12 +69,18 @@ def daily_returns(staged: DataFrame) -> DataFrame:
     )
 
 
-def moving_average(value: str, rows: int, index: str = "session_index") -> F.Column:
-    """Mean of the non-NULL values in a full ``rows`` frame, rounded half away from zero to 9 places.
+def moving_average(rows: int, index: str = "session_index") -> F.Column:
+    """Mean of the non-NULL closes in a full ``rows`` frame, rounded half away from zero to 9 places.
 
-    NULL until the ticker has ``rows`` rows.
+    NULL until the ticker has ``rows`` rows. Computed as the difference of
+    two running totals (``_cum_sum``, ``_cum_count``) ``rows`` apart, which
+    is exact in decimal arithmetic and costs one step per row, where a
+    sliding frame would re-add all ``rows`` values at every row.
     """
-    mean = F.avg(value).over(trailing(rows))
+    w = by_ticker()
+    total = F.col("_cum_sum") - F.coalesce(F.lag("_cum_sum", rows).over(w), F.lit(0).cast(_CUM_TYPE))
+    count = F.col("_cum_count") - F.coalesce(F.lag("_cum_count", rows).over(w), F.lit(0))
+    mean = F.when(count > 0, total / count.cast("decimal(10,0)"))
     return F.when(F.col(index) >= rows, F.round(mean, 9).cast(PRICE_TYPE))
 
 
@@ -88,12 +97,18 @@ def annualized_volatility(value: str, rows: int, periods: int, index: str = "ses
 
 
 def _rolling(returns: DataFrame, return_col: str, unit: str, periods: int) -> DataFrame:
-    indexed = returns.withColumn("session_index", F.row_number().over(by_ticker()).cast("bigint"))
-    measures = [moving_average("close_price", n).alias(f"close_ma_{n}_{unit}") for n in AVERAGE_WINDOWS]
+    running = by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    indexed = returns.select(
+        "*",
+        F.row_number().over(by_ticker()).cast("bigint").alias("session_index"),
+        F.sum("close_price").over(running).cast(_CUM_TYPE).alias("_cum_sum"),
+        F.count("close_price").over(running).alias("_cum_count"),
+    )
+    measures = [moving_average(n).alias(f"close_ma_{n}_{unit}") for n in AVERAGE_WINDOWS]
     vol_name = f"volatility_{VOLATILITY_WINDOW}_{unit}_annualized"
     measured = indexed.select(
         "*", *measures, annualized_volatility(return_col, VOLATILITY_WINDOW, periods).alias(vol_name)
-    )
+    ).drop("_cum_sum", "_cum_count")
     short, long = f"close_ma_{SHORT_AVERAGE}_{unit}", f"close_ma_{LONG_AVERAGE}_{unit}"
     # A state, not a crossing: the short average strictly above the long one.
     return measured.withColumn("golden_cross_flag", F.col(short) > F.col(long))
