@@ -105,6 +105,9 @@ def stage_batches(batches: dict[str, DataFrame], staging: str) -> dict[str, Data
     staged = {}
     for name, batch in batches.items():
         location = f"{staging}/{name}"
+        if "trade_date" in batch.columns:
+            # Each task's bars land ordered by symbol and session, as the vendor series are read.
+            batch = batch.sortWithinPartitions("symbol", "trade_date")
         batch.write.mode("overwrite").parquet(location)
         staged[name] = spark.read.parquet(location)
     return staged
