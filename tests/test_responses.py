@@ -116,3 +116,11 @@ def test_preview_counts_and_first_row(spark):
     assert got["raw_daily_prices"].rows == 4
     assert (got["raw_daily_prices"].first_symbol, got["raw_daily_prices"].first_trade_date) == ("AAA", "2026-01-02")
     assert got["raw_weekly_prices"].rows == 0 and got["raw_weekly_prices"].first_symbol is None
+
+
+def test_read_responses_filters(spark, tmp_path):
+    rows = _responses(spark, [("AAA", resp.DAILY, 200, "{}"), ("BBB", resp.OVERVIEW, 200, "{}"),
+                              ("AAA", resp.OVERVIEW, 200, "{}")])
+    rows.write.parquet(str(tmp_path / "r"))
+    got = resp.read_responses(spark, str(tmp_path / "r"), functions=[resp.OVERVIEW], symbols=["AAA"]).collect()
+    assert [(r.symbol, r.function) for r in got] == [("AAA", resp.OVERVIEW)]

@@ -250,7 +250,7 @@ def run_gated_build(spark: SparkSession, root: str) -> DataFrame:
 # --- responses and raw logs --------------------------------------------------------
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return _raw(spark, root, RESPONSES)
+    return resp.read_responses(spark, table_path(root, RESPONSES))
 
 
 def run_classify_responses(spark: SparkSession, root: str) -> DataFrame:
