@@ -332,6 +332,23 @@ def fold_checks(model: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame
     return counts.select(F.inline(stack)).select(F.lit(model).alias("model"), "check_name", "severity", "failures")
 
 
+def duplicate_key_count(model: str, name: str, df: DataFrame, keys: Sequence[str],
+                        severity: str = ERROR) -> DataFrame:
+    """Summary row of a uniqueness check: rows whose non-NULL key occurs more than once.
+
+    One grouped count per key (partially aggregated before the shuffle),
+    summed over the repeated keys; the table is scanned once.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    per_key = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return per_key.where("_n > 1").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures")).select(
+        F.lit(model).alias("model"), F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),
+        "failures",
+    )
+
+
 def count_rows(model: str, name: str, rows: DataFrame, severity: str = ERROR) -> DataFrame:
     """Summary row of a check that is itself a query of offending rows."""
     return rows.agg(F.count(F.lit(1)).alias("failures")).select(

@@ -74,32 +74,25 @@ def _summaries(t: LayerTables) -> list[DataFrame]:
         out.append(q.fold_checks(name, raw, [q.not_null(c) for c in required]))
 
     out.append(q.fold_checks("stg_daily_prices", t.staged_prices, q.staged_price_checks()))
-    out.append(q.count_rows("stg_daily_prices", "unique_ticker_trade_date",
-                            q.unique_keys(t.staged_prices, keys, "u", keys)))
+    out.append(q.duplicate_key_count("stg_daily_prices", "unique_ticker_trade_date", t.staged_prices, keys))
 
     out.append(q.fold_checks("stg_companies", t.staged_companies, q.company_checks()))
-    out.append(q.count_rows("stg_companies", "unique_ticker",
-                            q.unique_keys(t.staged_companies, ["ticker"], "u", ["ticker"])))
+    out.append(q.duplicate_key_count("stg_companies", "unique_ticker", t.staged_companies, ["ticker"]))
 
     returns_checks = [q.not_null(c) for c in [*keys, *price_cols, "volume", "_extracted_at"]] + q.return_checks()
     out.append(q.fold_checks("int_daily_returns", t.returns, returns_checks))
-    out.append(q.count_rows("int_daily_returns", "unique_ticker_trade_date",
-                            q.unique_keys(t.returns, keys, "u", keys)))
+    out.append(q.duplicate_key_count("int_daily_returns", "unique_ticker_trade_date", t.returns, keys))
 
     rolling_checks = ([q.not_null(c) for c in [*keys, *price_cols, "volume", "_extracted_at", "session_index"]]
                       + q.volatility_checks() + q.warmup_checks())
     out.append(q.fold_checks("int_rolling_windows", t.rolling, rolling_checks))
-    out.append(q.count_rows("int_rolling_windows", "unique_ticker_trade_date",
-                            q.unique_keys(t.rolling, keys, "u", keys)))
+    out.append(q.duplicate_key_count("int_rolling_windows", "unique_ticker_trade_date", t.rolling, keys))
     out.append(q.count_rows("int_rolling_windows", "ma_30_within_close_bounds",
                             q.check_ma_within_bounds(t.rolling)))
 
-    fact_keys = ["daily_price_key", "ticker", "trade_date"]
     out.append(q.fold_checks(PRICE_FACT_MODEL, t.price_fact, q.price_fact_checks(q.as_of_date(t.as_of))))
-    out.append(q.count_rows(PRICE_FACT_MODEL, "unique_daily_price_key",
-                            q.unique_keys(t.price_fact, ["daily_price_key"], "u", fact_keys)))
-    out.append(q.count_rows(PRICE_FACT_MODEL, "unique_ticker_trade_date",
-                            q.unique_keys(t.price_fact, keys, "u", fact_keys)))
+    out.append(q.duplicate_key_count(PRICE_FACT_MODEL, "unique_daily_price_key", t.price_fact, ["daily_price_key"]))
+    out.append(q.duplicate_key_count(PRICE_FACT_MODEL, "unique_ticker_trade_date", t.price_fact, keys))
     out.append(q.count_rows(PRICE_FACT_MODEL, "relationship_dim_companies",
                             q.check_orphan_tickers({PRICE_FACT_MODEL: t.price_fact}, t.dimension)))
 
@@ -107,21 +100,18 @@ def _summaries(t: LayerTables) -> list[DataFrame]:
                                           "_extracted_at", "_loaded_at"]]
     dim_checks += [c for c in q.company_checks() if not c.name.startswith("not_null_")]
     out.append(q.fold_checks("dim_companies", t.dimension, dim_checks))
-    out.append(q.count_rows("dim_companies", "unique_ticker",
-                            q.unique_keys(t.dimension, ["ticker"], "u", ["ticker"])))
+    out.append(q.duplicate_key_count("dim_companies", "unique_ticker", t.dimension, ["ticker"]))
 
     perf_checks = ([q.not_null(c) for c in [*keys, *price_cols, "volume", "_extracted_at", "_loaded_at"]]
                    + q.performance_checks() + [c for c in q.volatility_checks() if c.severity == q.ERROR])
     out.append(q.fold_checks(PERFORMANCE_MODEL, t.performance, perf_checks))
-    out.append(q.count_rows(PERFORMANCE_MODEL, "unique_ticker_trade_date",
-                            q.unique_keys(t.performance, keys, "u", keys)))
+    out.append(q.duplicate_key_count(PERFORMANCE_MODEL, "unique_ticker_trade_date", t.performance, keys))
     out.append(q.count_rows(PERFORMANCE_MODEL, "relationship_dim_companies",
                             q.check_orphan_tickers({PERFORMANCE_MODEL: t.performance}, t.dimension)))
 
     report = ticker_report(t.performance, t.dimension)
     out.append(q.fold_checks("rpt_ticker_dashboard", report, q.report_checks()))
-    out.append(q.count_rows("rpt_ticker_dashboard", "unique_ticker_trade_date",
-                            q.unique_keys(report, keys, "u", keys)))
+    out.append(q.duplicate_key_count("rpt_ticker_dashboard", "unique_ticker_trade_date", report, keys))
 
     out.append(q.count_rows("tests", "assert_marts_agree_on_close_price",
                             q.check_marts_close_agree(t.price_fact, t.performance)))
