@@ -1,9 +1,10 @@
 """Per-ticker time-series measures: returns, moving averages, volatility, trend.
 
-Every measure is a trailing ROWS frame over one window specification,
-partitioned by ticker and ordered by session date, so Spark shuffles the
-staged prices once by ticker, sorts each ticker's history once and evaluates
-all frames in the same pass. A ticker's history holds at most one row per
+Every measure is evaluated over one window specification, partitioned by
+ticker and ordered by session date, so Spark shuffles the staged prices once
+by ticker and sorts each ticker's history once; returns and running totals,
+then the averages and the trailing volatility frame, are computed in passes
+over that same sorted partition. A ticker's history holds at most one row per
 trading session, so no single window partition grows with the number of
 extracts or of tickers.
 """
