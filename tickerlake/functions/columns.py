@@ -96,3 +96,13 @@ def trend_label(flag: str = "golden_cross_flag") -> Column:
 def days_between(later: Column, earlier: Column) -> Column:
     """Calendar days from ``earlier`` to ``later`` as a bigint."""
     return F.datediff(later, earlier).cast("bigint")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant 00:00 UTC of a date, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)

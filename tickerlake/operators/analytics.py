@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import PRICE_TYPE, parse_date, parse_decimal, ratio_minus_one
+from tickerlake.functions.columns import PRICE_TYPE, parse_date, parse_decimal, ratio_minus_one, utc_date
 from tickerlake.operators.indicators import by_ticker, trailing
 from tickerlake.operators.staging import COMPANY_PREFERENCE, keep_latest, type_companies
 
@@ -106,7 +106,8 @@ def distinct_symbols_approx(named_raw: dict[str, DataFrame], lg_config_k: int =
     """
     out = None
     for source, raw in named_raw.items():
-        rows = raw.groupBy(F.date_format("_extracted_at", "yyyy-MM").alias("extract_month")).agg(
+        month = F.date_format(utc_date(F.col("_extracted_at")), "yyyy-MM")
+        rows = raw.groupBy(month.alias("extract_month")).agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("symbol", lg_config_k)).alias("approx_symbols")
         ).select(F.lit(source).alias("source_name"), "extract_month", "approx_symbols")
         out = rows if out is None else out.unionByName(rows)

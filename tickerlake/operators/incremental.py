@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import utc_date, utc_midnight
 from tickerlake.operators.marts import PRICE_FACT_COLUMNS, price_fact
 from tickerlake.operators.staging import PRICE_PREFERENCE, keep_latest, type_prices
 
@@ -133,7 +134,7 @@ def replay_fact(raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
     the raw rows themselves are only filtered, deduplicated by key and
     joined to that lookup.
     """
-    typed = type_prices(raw).withColumn("_run_date", F.to_date("_extracted_at"))
+    typed = type_prices(raw).withColumn("_run_date", utc_date(F.col("_extracted_at")))
     runs = typed.groupBy("_run_date").agg(F.max("trade_date").alias("_m"))
     order = Window.orderBy("_run_date")
     runs = runs.select(
@@ -158,4 +159,4 @@ def replay_fact(raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
     )
     visible = typed.join(last_run, "trade_date", "inner").where(F.col("_run_date") <= F.col("_final_run"))
     staged = keep_latest(visible.drop("_run_date"), ["ticker", "trade_date"], [*PRICE_PREFERENCE, "_final_run"])
-    return price_fact(staged, F.to_timestamp(F.date_add("_final_run", 1))).select(*PRICE_FACT_COLUMNS)
+    return price_fact(staged, utc_midnight(F.date_add("_final_run", 1))).select(*PRICE_FACT_COLUMNS)
