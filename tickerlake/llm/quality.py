@@ -114,11 +114,10 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
-    """Class-balanced logistic regression by accelerated gradient steps; x holds a constant column."""
-    share = y.mean()
-    weight = np.where(y > 0, 0.5 / share, 0.5 / (1 - share)).astype(x.dtype) / len(y)
-    rate = 4 / float((weight * (x * x).sum(1)).sum() + 4 * penalty)
+def _logistic(x: np.ndarray, y: np.ndarray, used: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
+    """Class-balanced logistic regression on the rows ``used``; x holds a constant column."""
+    weight = np.where(y > 0, 0.5 / (y * used).sum(), 0.5 / ((1 - y) * used).sum()).astype(x.dtype) * used
+    rate = 4 / float(weight @ np.einsum("ij,ij->i", x, x) + 4 * penalty)
     w = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(steps):
         new = ahead - rate * (x.T @ (weight * (_sigmoid(x @ ahead) - y)) + penalty * ahead)
@@ -142,7 +141,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> Q
     @F.arrow_udf("binary")
     def vectors(texts: pa.Array) -> pa.Array:
         encoded = ((text.as_py() or "").encode() for text in texts)
-        return pa.array([ngram_vector(data, data.split()).tobytes() for data in encoded], pa.binary())
+        return pa.array([ngram_vector(data, data.split()).astype(np.float16).tobytes() for data in encoded], pa.binary())
 
     # The picked rows are bounded by max_rows, so they can go to every task and their vectors to the driver.
     rows = (
@@ -154,12 +153,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> Q
     held = np.arange(len(y)) % 3 == 2
     if any(len(set(part)) < 2 for part in (y[held], y[~held])):
         return None
-    x = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(len(y), -1)
-    constant = np.ones((len(y), 1), np.float32)
-    fitted = _logistic(np.hstack([x[~held], constant[~held]]), y[~held])
-    score = x @ fitted[:-1] + fitted[-1]
+    # One matrix for both fits, filled row by row, to keep the driver small.
+    x = np.ones((len(y), (2 << HASH_BITS) + 1), np.float32)
+    for i, vector in enumerate(rows["vector"]):
+        x[i, :-1] = np.frombuffer(vector.as_buffer(), np.float16)
+    fitted = _logistic(x, y, (~held).astype(np.float32))
+    score = x @ fitted
     spread = float(score[held].std()) or 1.0
-    scale, shift = _logistic(np.column_stack([score[held] / spread, constant[held, 0]]), y[held])
+    scale, shift = _logistic(np.column_stack([score / spread, x[:, -1]]), y, held.astype(np.float32))
     scale /= spread
     right = (scale * score[held] + shift > 0) == (y[held] > 0)
     return QualityModel(fitted[:-1], float(scale), float(shift + scale * fitted[-1]), float(right.mean()))
