@@ -100,6 +100,8 @@ def test_replay_equals_running_the_schedule(spark, tmp_path):
         ("AAA", "2026-01-09", d(2026, 1, 12, 1), "1", "1", "1", "14", "1"),
         ("CCC", "2026-01-30", d(2026, 1, 12, 3), "1", "1", "1", None, "1"),
         ("AAA", "2026-01-09", d(2026, 1, 13, 1), "1", "1", "1", "16", "1"),
+        # The run before holds older sessions only; this session still lies before the cutoff.
+        ("DDD", "2026-01-08", d(2026, 1, 14, 1), "1", "1", "1", "17", "1"),
     ])
     expected = {tuple(r) for r in _replay_by_loop(spark, raw, tmp_path).collect()}
     got = {tuple(r) for r in inc.replay_fact(raw).collect()}

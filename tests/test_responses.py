@@ -41,12 +41,17 @@ def test_classification_order(spark):
         ("L", resp.OVERVIEW, 200, '{"Name": "x"}'),
         ("M", "OTHER", 200, '{"Name": "x"}'),
         ("N", resp.WEEKLY, 200, '{"Time Series (Daily)": {}}'),
+        ("O", resp.OVERVIEW, 200, '{"Name": "x"}{"b": 1}'),
+        ("P", resp.OVERVIEW, 200, '{"Name": "x"} }'),
+        ("Q", resp.OVERVIEW, 200, "{'Name': 'x'}"),
+        ("R", resp.DAILY, 200, '{"Time Series (Daily)": "down for maintenance"}'),
     ]
     got = {r.symbol: r.status for r in resp.classify_only(_responses(spark, rows)).collect()}
     assert got == {
         "A": "http_error", "B": "not_json", "C": "not_json", "D": "not_json", "E": "not_json", "F": "not_json",
         "G": "error_message", "H": "information", "I": "empty", "J": "missing_key", "K": "ok", "L": "ok",
-        "M": "missing_key", "N": "missing_key",
+        "M": "missing_key", "N": "missing_key", "O": "not_json", "P": "not_json", "Q": "not_json",
+        "R": "malformed_series",
     }
 
 
@@ -74,6 +79,36 @@ def test_flatten_daily_keeps_requested_symbol_and_later_duplicate(spark):
     assert first._source_series == "Time Series (Daily)" and first._extracted_at == T0
 
 
+def test_one_malformed_entry_leaves_the_other_dates(spark):
+    body = ('{"Weekly Time Series": {"2026-01-02": {"4. close": "1"}, "2026-01-09": "n/a", '
+            '"2026-01-16": {"4. close": "2"}, "2026-01-02": {"4. close": "3"}}}')
+    out = resp.flatten_weekly(_responses(spark, [("AAA", resp.WEEKLY, 200, body)])).collect()
+    assert sorted((r.trade_date, r.close) for r in out) == [("2026-01-02", "3"), ("2026-01-09", None), ("2026-01-16", "2")]
+    assert {r._source_series for r in out} == {"Weekly Time Series"}
+
+
+def test_overwrite_replaces_the_table_and_an_empty_batch_leaves_it(spark, tmp_path, caplog):
+    path = str(tmp_path / "daily")
+    batch = _responses(spark, [("AAA", resp.DAILY, 200, _daily({"2026-01-02": {"1. open": "1"}}))])
+    raw_store.append_widen(resp.flatten_daily(batch), path)
+    assert raw_store.overwrite_daily(batch, path, str(tmp_path / "s1")).count() == 1
+    assert raw_store.overwrite_daily(batch.where("symbol = 'none'"), path, str(tmp_path / "s2")).count() == 1
+    assert "left unchanged" in caplog.text
+
+
+def test_quarantine_keeps_each_rejected_response_once_over_reruns(spark, tmp_path):
+    path = str(tmp_path / "q")
+    rejected = resp.quarantine_responses(_responses(spark, [("AAA", resp.DAILY, 500, None), ("BBB", "OTHER", 200, "{}")]))
+    assert [raw_store.keep_rejected(rejected, path) for _ in range(2)] == [2, 0]
+    assert {r.reason for r in raw_store.read_raw(spark, path).collect()} == {"http_error", "empty"}
+
+
+def test_status_summary_counts_symbols(spark):
+    rows = [("AAA", resp.DAILY, 500, None), ("AAA", resp.DAILY, 500, None), ("BBB", resp.DAILY, 500, None)]
+    (got,) = resp.ingest_status_summary(_responses(spark, rows)).collect()
+    assert tuple(got) == (resp.DAILY, "http_error", 3, 2, T0, T0)
+
+
 def test_flatten_overview_drops_payload_symbol_and_widens(spark):
     rows = _responses(spark, [
         ("AAA", resp.OVERVIEW, 200, '{"Symbol": "ZZZ", "Name": "A", "52WeekHigh": "1"}'),

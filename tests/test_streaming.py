@@ -59,5 +59,8 @@ def test_ingest_stream_appends_each_response_once_across_restarts(spark, tmp_pat
     counts = {r.table_name: r.rows_appended for r in first.collect()}
     assert counts["raw_daily_prices"] == 2
     assert {r.table_name: r.rows_appended for r in again.collect()} == counts
+    # Stopped after landing its batches but before the stream noted them, the ingest repeats both.
+    repeated = streams.ingest_stream(streams.stream_source(spark, src, read_schema, max_files=1), paths, f"{ws}-lost")
+    assert {r.table_name: r.rows_appended for r in repeated.collect()} == counts
     assert raw_store.read_raw(spark, paths.daily).count() == 2
     assert raw_store.read_raw(spark, paths.quarantine).count() == 1

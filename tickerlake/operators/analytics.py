@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import PRICE_TYPE, parse_date, parse_decimal, ratio_minus_one, utc_date
+from tickerlake.functions.columns import PRICE_TYPE, parse_date, parse_decimal, ratio_minus_one, simple_return, utc_date
 from tickerlake.operators.indicators import by_ticker, trailing
 from tickerlake.operators.staging import COMPANY_PREFERENCE, keep_latest, type_companies
 
@@ -50,7 +50,7 @@ def restatement_audit(raw: DataFrame) -> DataFrame:
         F.col("first.first_at").alias("first_extracted_at"),
         latest.cast(PRICE_TYPE).alias("latest_close"),
         F.col("latest.last_at").alias("latest_extracted_at"),
-        ratio_minus_one(latest, first).alias("change_pct"),
+        simple_return("latest.close", "first.close").alias("change_pct"),
     )
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.columns import utc_date, utc_midnight
 from tickerlake.operators.marts import PRICE_FACT_COLUMNS, price_fact
 from tickerlake.operators.staging import PRICE_PREFERENCE, keep_latest, type_prices
+from tickerlake.sources.tables import publish
 
 LOOKBACK_DAYS = 3
 
@@ -76,6 +77,11 @@ def tail(staged: DataFrame, cutoff: dt.date | None) -> DataFrame:
     return staged if cutoff is None else staged.where(F.col("trade_date") >= F.lit(cutoff))
 
 
+def recent(raw: DataFrame, cutoff: dt.date | None) -> DataFrame:
+    """Raw rows on or after the cutoff. ISO dates sort as text, so Parquet can skip row groups."""
+    return raw if cutoff is None else raw.where(F.col("trade_date") >= cutoff.isoformat())
+
+
 def merge_rows(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows replace target rows with the same key; other rows of both are kept."""
     kept = target.join(batch.select("daily_price_key"), "daily_price_key", "left_anti")
@@ -104,6 +110,8 @@ def refresh_fact(staged: DataFrame, path: str, staging: str, loaded_at=None,
     batch = price_fact(tail(staged, cutoff), loaded_at)
     for name, column in (extra_columns or {}).items():
         batch = batch.withColumn(name, column)
+    # Written once, because the merge reads the batch several times.
+    batch = publish(batch, f"{staging}/batch")
     if cutoff is None:
         write_fact(batch, path)
         return read_fact(spark, path)
@@ -111,8 +119,7 @@ def refresh_fact(staged: DataFrame, path: str, staging: str, loaded_at=None,
     # The literal cutoff prunes the scan to the tail partitions.
     old = target.where(F.col("trade_date") >= F.lit(cutoff)).join(touched, "trade_date", "left_semi")
     merged = merge_rows(old, batch)
-    merged.write.mode("overwrite").parquet(staging)
-    write_fact(spark.read.parquet(staging), path, replace_all=False)
+    write_fact(publish(merged, f"{staging}/merged"), path, replace_all=False)
     return read_fact(spark, path)
 
 
@@ -124,7 +131,7 @@ def replay_fact(raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
 
     Run k happens on extract date d_k (ascending), stages the raw rows
     extracted on or before d_k and loads at d_k + 1 day. After run k the
-    fact's latest session is M_k, the latest session extracted by d_k, so
+    fact's latest session is M_k, the latest session of any run so far, so
     run k's cutoff is M_{k-1} - look-back (none for the first run). As the
     cutoffs never decrease, a session s is last written by the latest run
     whose cutoff is on or before s, with the values staged at that run.
@@ -140,7 +147,7 @@ def replay_fact(raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame
     runs = runs.select(
         "_run_date",
         F.row_number().over(order).alias("_k"),
-        F.date_sub(F.lag("_m").over(order), lookback_days).alias("_cutoff"),
+        F.date_sub(F.max("_m").over(order.rowsBetween(Window.unboundedPreceding, -1)), lookback_days).alias("_cutoff"),
     )
     sessions = typed.select("trade_date").distinct()
     # As-of lookup: union run cutoffs and session dates, order by date with a

@@ -22,6 +22,8 @@ from tickerlake.sources.tables import RAW_DAILY, RAW_OVERVIEW, RAW_WEEKLY, publi
 
 PRICE_FACT_MODEL = "fct_daily_prices"
 PERFORMANCE_MODEL = "fct_ticker_performance_daily"
+# The report as it is checked; only a passed report is published under its own name.
+UNCHECKED_REPORT = "_report_to_check"
 
 
 @dataclass
@@ -109,18 +111,18 @@ def _summaries(t: LayerTables) -> list[DataFrame]:
     out.append(q.count_rows(PERFORMANCE_MODEL, "relationship_dim_companies",
                             q.check_orphan_tickers({PERFORMANCE_MODEL: t.performance}, t.dimension)))
 
-    report = ticker_report(t.performance, t.dimension)
+    report = publish(ticker_report(t.performance, t.dimension), f"{t.workspace}/{UNCHECKED_REPORT}")
     out.append(q.fold_checks("rpt_ticker_dashboard", report, q.report_checks()))
     out.append(q.duplicate_key_count("rpt_ticker_dashboard", "unique_ticker_trade_date", report, keys))
 
-    out.append(q.count_rows("tests", "assert_marts_agree_on_close_price",
+    out.append(q.count_rows("tests", "marts_agree_on_close_price",
                             q.check_marts_close_agree(t.price_fact, t.performance)))
-    out.append(q.count_rows("tests", "assert_no_future_trade_dates",
+    out.append(q.count_rows("tests", "no_future_trade_dates",
                             q.check_future_dates({PRICE_FACT_MODEL: t.price_fact, PERFORMANCE_MODEL: t.performance},
                                                  t.as_of)))
-    out.append(q.count_rows("tests", "assert_volatility_present_after_warmup",
+    out.append(q.count_rows("tests", "volatility_present_after_warmup",
                             q.check_volatility_after_warmup(t.rolling)))
-    out.append(q.count_rows("tests", "assert_no_unexpected_session_gaps", q.check_session_gaps(t.returns),
+    out.append(q.count_rows("tests", "no_long_session_gaps", q.check_session_gaps(t.returns),
                             q.WARN))
     return out
 
@@ -144,5 +146,6 @@ def gated_build(t: LayerTables) -> DataFrame:
     blocking = q.enforce([r.asDict() for r in report_rows.where(F.col("status") == q.ERROR).collect()])
     published = not blocking
     if published:
-        publish(ticker_report(t.performance, t.dimension), f"{t.workspace}/rpt_ticker_dashboard")
+        checked = t.spark.read.parquet(f"{t.workspace}/{UNCHECKED_REPORT}")
+        publish(checked, f"{t.workspace}/rpt_ticker_dashboard")
     return report_rows.withColumn("report_published", F.lit(published))

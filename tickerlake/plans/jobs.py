@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators import analytics as an
 from tickerlake.operators import incremental as inc
+from tickerlake.operators import insights
 from tickerlake.operators import quality as q
 from tickerlake.operators.indicators import daily_returns, rolling_metrics, weekly_rolling_metrics
 from tickerlake.operators.marts import company_dimension, performance_fact, ticker_report
@@ -120,10 +121,16 @@ def _seed_fact(spark: SparkSession, root: str, ws: str) -> str:
     return path
 
 
+def _recent_prices(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
+    """Staged prices that a refresh of the stored fact looks back to."""
+    cutoff = inc.cutoff_date(inc.read_fact(spark, fact_path))
+    return stage_prices(inc.recent(_raw(spark, root, RAW_DAILY), cutoff))
+
+
 def run_price_fact_incremental(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
     ws = new_workspace(spark, "price_fact_incremental")
     path = _seed_fact(spark, root, ws)
-    return inc.refresh_fact(run_stage_prices(spark, root), path, f"{ws}/_merge", loaded_at or _now())
+    return inc.refresh_fact(_recent_prices(spark, root, path), path, f"{ws}/_merge", loaded_at or _now())
 
 
 def run_fact_schema_evolution(spark: SparkSession, root: str, loaded_at=None,
@@ -131,7 +138,7 @@ def run_fact_schema_evolution(spark: SparkSession, root: str, loaded_at=None,
     """Incremental refresh whose batch carries columns the fact lacks."""
     ws = new_workspace(spark, "fact_schema_evolution")
     path = _seed_fact(spark, root, ws)
-    return inc.refresh_fact(run_stage_prices(spark, root), path, f"{ws}/_merge", loaded_at or _now(),
+    return inc.refresh_fact(_recent_prices(spark, root, path), path, f"{ws}/_merge", loaded_at or _now(),
                             extra_columns=new_columns)
 
 
@@ -141,9 +148,8 @@ def run_price_fact_rerun(spark: SparkSession, root: str, first_load=None, second
     first_load = first_load or second_load - dt.timedelta(minutes=1)
     ws = new_workspace(spark, "price_fact_rerun")
     path = _seed_fact(spark, root, ws)
-    staged = run_stage_prices(spark, root)
-    inc.refresh_fact(staged, path, f"{ws}/_merge1", first_load)
-    return inc.refresh_fact(staged, path, f"{ws}/_merge2", second_load)
+    inc.refresh_fact(_recent_prices(spark, root, path), path, f"{ws}/_merge1", first_load)
+    return inc.refresh_fact(_recent_prices(spark, root, path), path, f"{ws}/_merge2", second_load)
 
 
 def run_price_fact_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -286,32 +292,27 @@ def run_ingest_preview(spark: SparkSession, root: str) -> DataFrame:
     return resp.preview(raw_store.flatten_batches(_responses(spark, root)))
 
 
-def _seed_raw(spark: SparkSession, root: str, ws: str, names) -> raw_store.RawPaths:
-    """Writable copies of the stored raw logs, for jobs that append to them."""
-    paths = raw_store.RawPaths(f"{ws}/{RAW_DAILY}", f"{ws}/{RAW_WEEKLY}", f"{ws}/{RAW_OVERVIEW}",
-                               f"{ws}/quarantine")
-    for name in names:
-        _raw(spark, root, name).write.mode("overwrite").parquet(paths.by_table()[name])
-    return paths
+def raw_paths(folder: str) -> raw_store.RawPaths:
+    """Where a run appends its batches; the given raw logs stay as they are and are read together with these."""
+    return raw_store.RawPaths(f"{folder}/{RAW_DAILY}", f"{folder}/{RAW_WEEKLY}", f"{folder}/{RAW_OVERVIEW}",
+                              f"{folder}/quarantine")
 
 
 def run_raw_append_widen(spark: SparkSession, root: str) -> DataFrame:
-    ws = new_workspace(spark, "raw_append_widen")
-    paths = _seed_raw(spark, root, ws, [RAW_OVERVIEW])
+    paths = raw_paths(new_workspace(spark, "raw_append_widen"))
     raw_store.append_widen(resp.flatten_overview(_responses(spark, root)), paths.overview)
-    return raw_store.read_raw(spark, paths.overview)
+    return raw_store.with_appended(_raw(spark, root, RAW_OVERVIEW), paths.overview)
 
 
 def run_raw_overwrite(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "raw_overwrite")
-    paths = _seed_raw(spark, root, ws, [RAW_DAILY])
-    return raw_store.overwrite_daily(_responses(spark, root), paths.daily, f"{ws}/_staging")
+    replaced = raw_store.overwrite_daily(_responses(spark, root), raw_paths(ws).daily, f"{ws}/_staging")
+    return _raw(spark, root, RAW_DAILY) if replaced is None else replaced
 
 
 def run_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "ingest_responses")
-    paths = _seed_raw(spark, root, ws, [RAW_DAILY, RAW_WEEKLY, RAW_OVERVIEW])
-    return raw_store.ingest_responses(_responses(spark, root), paths, f"{ws}/_staging")
+    return raw_store.ingest_responses(_responses(spark, root), raw_paths(ws), f"{ws}/_staging")
 
 
 # --- analytics -----------------------------------------------------------------------
@@ -385,6 +386,31 @@ def run_distinct_symbols_approx(spark: SparkSession, root: str) -> DataFrame:
     return an.distinct_symbols_approx(_raw_logs(spark, root))
 
 
+def run_sector_index_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return insights.sector_index_correlation(run_daily_returns(spark, root), run_stage_companies(spark, root))
+
+
+def run_missing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return insights.missing_sessions(run_stage_prices(spark, root))
+
+
+def run_repair_failed_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return insights.repair_failed_sessions(_raw(spark, root, RAW_DAILY))
+
+
+def run_price_change_log(spark: SparkSession, root: str) -> DataFrame:
+    ws = new_workspace(spark, "price_change_log")
+    return publish(insights.price_change_log(_raw(spark, root, RAW_DAILY)), f"{ws}/daily_price_changes")
+
+
+def run_profile_as_of_session(spark: SparkSession, root: str) -> DataFrame:
+    return insights.profile_as_of_session(_performance(spark, root), _raw(spark, root, RAW_OVERVIEW))
+
+
+def run_trend_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return insights.trend_backtest(run_rolling_metrics(spark, root))
+
+
 # --- streaming -----------------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -394,8 +420,7 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def run_stream_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "stream_ingest_responses")
-    paths = _seed_raw(spark, root, ws, [RAW_DAILY, RAW_WEEKLY, RAW_OVERVIEW])
-    return streams.ingest_stream(_stream(spark, root, RESPONSES), paths, ws)
+    return streams.ingest_stream(_stream(spark, root, RESPONSES), raw_paths(ws), ws)
 
 
 def run_stream_price_fact_upsert(spark: SparkSession, root: str) -> DataFrame:

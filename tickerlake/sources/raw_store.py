@@ -8,6 +8,7 @@ merged schema keeps that order.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -65,6 +66,21 @@ def append_widen(batch: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def with_appended(stored: DataFrame, path: str) -> DataFrame:
+    """A stored raw table together with the batches appended at ``path``, new columns last."""
+    appended = read_raw(stored.sparkSession, path)
+    return stored if appended is None else stored.unionByName(appended, allowMissingColumns=True)
+
+
+def keep_rejected(rejected: DataFrame, path: str) -> int:
+    """Add rejected responses to the quarantine table, except those that an earlier try has put there."""
+    stored = read_raw(rejected.sparkSession, path)
+    if stored is not None:
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rejected.columns]
+        rejected = rejected.alias("new").join(stored.alias("old"), same, "left_anti")
+    return append_widen(rejected, path)
+
+
 def overwrite(batch: DataFrame, path: str) -> int:
     """Replace the raw table with ``batch``; returns the rows written."""
     obs = Observation("overwrite")
@@ -123,7 +139,7 @@ def ingest_responses(responses: DataFrame, paths: RawPaths, staging: str) -> Dat
     """
     spark = responses.sparkSession
     _, rejected = resp.split_responses(responses)
-    append_widen(rejected, paths.quarantine)
+    keep_rejected(rejected, paths.quarantine)
     staged = stage_batches(flatten_batches(responses), staging)
     counts = {name: df.count() for name, df in staged.items()}
     appended = {name: 0 for name in staged}
@@ -133,14 +149,17 @@ def ingest_responses(responses: DataFrame, paths: RawPaths, staging: str) -> Dat
     return spark.createDataFrame(list(appended.items()), "table_name string, rows_appended bigint")
 
 
-def overwrite_daily(responses: DataFrame, path: str, staging: str) -> DataFrame:
+def overwrite_daily(responses: DataFrame, path: str, staging: str) -> DataFrame | None:
     """Replace the raw daily table with the flattened daily batch.
 
-    An empty batch leaves the table as it was. Returns the stored table.
+    An empty batch leaves the table as it was and is logged as a warning.
+    Returns the stored table, or None if there is none.
     """
     spark = responses.sparkSession
     staged = stage_batches({RAW_DAILY: resp.flatten_prices(responses, resp.DAILY, extra_fields=True)}, staging)
     batch = staged[RAW_DAILY]
     if not batch.isEmpty():
         overwrite(batch, path)
+    else:
+        logging.getLogger(__name__).warning("The batch has no daily prices; %s is left unchanged", path)
     return read_raw(spark, path)

@@ -5,8 +5,8 @@ micro-batch in ``foreachBatch`` with the same DataFrame code as the batch
 jobs. Progress lives in the stream's checkpoint, and every per-batch write
 is idempotent, so a restart neither loses nor repeats a batch:
 
-* the ingest writes a commit marker per (batch, table) after each append
-  and skips appends whose marker exists;
+* the ingest writes each (batch, table) to a folder of its own, which a
+  repeated batch replaces;
 * the fact upsert keeps, per key, the greatest of the stored and incoming
   rows, so replaying a batch changes nothing;
 * the metrics refresh recomputes whole ticker buckets from the stored
@@ -46,14 +46,6 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, max_files:
     return reader.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.json(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
@@ -66,37 +58,24 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def ingest_stream(responses: DataFrame, paths: raw_store.RawPaths, workspace: str) -> DataFrame:
-    """Append every valid streamed response to the raw logs exactly once.
+    """Land every valid streamed response in the raw logs exactly once.
 
-    Returns rows appended per raw table over the whole stream.
+    Each micro-batch has a folder of its own in each table of ``paths``, which
+    only this stream writes; a batch that is repeated after a stop replaces
+    it. Returns rows appended per raw table over the whole stream.
     """
     spark = responses.sparkSession
-    commits = f"{workspace}/_commits"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _, rejected = resp.split_responses(batch)
-        quarantine_marker = f"{commits}/{batch_id}/quarantine"
-        if not _exists(spark, quarantine_marker):
-            n = raw_store.append_widen(rejected, paths.quarantine)
-            spark.createDataFrame([("quarantine", n)], "table_name string, rows bigint") \
-                .write.mode("overwrite").json(quarantine_marker)
-        staged = raw_store.stage_batches(raw_store.flatten_batches(batch), f"{workspace}/_staging/{batch_id}")
-        for table, rows in staged.items():
-            marker = f"{commits}/{batch_id}/{table}"
-            if _exists(spark, marker):
-                continue
-            n = raw_store.append_widen(rows, paths.by_table()[table]) if not rows.isEmpty() else 0
-            spark.createDataFrame([(table, n)], "table_name string, rows bigint") \
-                .write.mode("overwrite").json(marker)
+        parts = {paths.by_table()[name]: rows for name, rows in raw_store.flatten_batches(batch).items()}
+        parts[paths.quarantine] = resp.quarantine_responses(batch)
+        for path, rows in parts.items():
+            rows.write.mode("overwrite").parquet(f"{path}/stream_batch={batch_id}")
 
     _run(responses, handle, f"{workspace}/_checkpoint")
-    tables = spark.createDataFrame([(t,) for t in paths.by_table()], "table_name string")
-    if not _exists(spark, f"{commits}/*/*"):
-        return tables.select("table_name", F.lit(0).cast("bigint").alias("rows_appended"))
-    done = spark.read.json(f"{commits}/*/*").groupBy("table_name").agg(
-        F.sum("rows").cast("bigint").alias("rows_appended"))
-    return tables.join(done, "table_name", "left").select(
-        "table_name", F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"))
+    landed = {name: raw_store.read_raw(spark, path) for name, path in paths.by_table().items()}
+    counts = [(name, 0 if rows is None else rows.count()) for name, rows in landed.items()]
+    return spark.createDataFrame(counts, "table_name string, rows_appended bigint")
 
 
 # --- price fact upsert ------------------------------------------------------------------
@@ -129,8 +108,9 @@ def upsert_stream(raw: DataFrame, fact_path: str, workspace: str) -> DataFrame:
         if stored is None:
             write_fact(incoming, fact_path)
             return
-        touched = incoming.select("trade_date").distinct()
-        old = stored.join(touched, "trade_date", "left_semi")
+        # At most the calendar's dates; as literals they prune the scan to the touched partitions.
+        touched = [r[0] for r in incoming.select("trade_date").distinct().collect()]
+        old = stored.where(F.col("trade_date").isin(touched))
         newest_wins(old, incoming).write.mode("overwrite").parquet(f"{staging}/merged")
         write_fact(spark.read.parquet(f"{staging}/merged"), fact_path, replace_all=False)
 
@@ -164,7 +144,9 @@ def metrics_stream(raw: DataFrame, workspace: str, buckets: int = TICKER_BUCKETS
         try:
             stored = spark.read.parquet(staged_path).join(touched, "_bucket", "left_semi")
             rows = stored.select(*STAGED_PRICE_COLUMNS, "_bucket").unionByName(incoming)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = incoming
         merged = keep_latest(rows, ["ticker", "trade_date"], PRICE_PREFERENCE)
         merged.write.mode("overwrite").parquet(f"{staging}/staged")
@@ -179,6 +161,6 @@ def metrics_stream(raw: DataFrame, workspace: str, buckets: int = TICKER_BUCKETS
 
 
 def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.repartition("_bucket").sortWithinPartitions("_bucket", "ticker", "trade_date")
+    (df.repartition("_bucket", "ticker").sortWithinPartitions("_bucket", "ticker", "trade_date")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("_bucket").parquet(path))
