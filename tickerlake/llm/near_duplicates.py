@@ -114,8 +114,10 @@ def plan_blocks(together: np.ndarray, count: int, max_distance: int) -> list[tup
     ``max_distance`` + 1. Few fingerprints get many blocks with exact matches;
     many fingerprints get fewer, wider blocks that are probed at a distance.
     """
-    share, need, best = np.diag(together) / max(1, count), max_distance + 1, None
-    for blocks in range(1, need + 1):
+    count = max(1, count)
+    share, need, best = np.diag(together) / count, max_distance + 1, None
+    # One block alone would need a probe for every near fingerprint there could be.
+    for blocks in range(min(2, need), need + 1):
         parts = correlated_blocks(together, count, blocks)
         plans = {0: (0.0, [])}
         for block in parts:

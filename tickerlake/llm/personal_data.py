@@ -27,7 +27,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "context")
-OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPACE, WORD = r"[\x20\t-\r]", r"[^\x20\t-\r]"
 # A word without digits, then the words after it that hold a digit or an at sign.
 MARKED_WORD = rf"[^\x20\t-\r0-9@]*+[0-9@]{WORD}*+"
