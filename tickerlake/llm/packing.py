@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 CONTEXTS = (256, 512, 1024, 2048)
 STEP_TOKENS = 65536
 END_OF_DOCUMENT = 1
+# Documents whose tokens a task holds at a time.
+DOCUMENTS_AT_ONCE = 1000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
@@ -113,7 +115,9 @@ def pack_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
         packer = Packer(TaskContext.get().partitionId() << 33)
         held: dict[int, tuple[int | None, np.ndarray]] = {}
         number = 0
-        for batch in batches:
+        parts = (batch.slice(i, DOCUMENTS_AT_ONCE) for batch in batches
+                 for i in range(0, batch.num_rows, DOCUMENTS_AT_ONCE))
+        for batch in parts:
             windows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoding.encode(text.as_py() or "", allowed_special="all")
