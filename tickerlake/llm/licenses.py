@@ -129,8 +129,12 @@ def train_licences(docs: DataFrame, sample: int = 500, seed: int = 5) -> Licence
     """
     rng = random.Random(seed)
     known_pairs = set().union(*(_pairs(t) for texts in TEMPLATES.values() for t in texts))
-    ordinary = docs.orderBy(F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 400).alias("text")).limit(sample).collect()
-    examples = [(tokens(line.encode()), UNKNOWN) for row in ordinary for line in (row.text or "").split("\n")[:2]
+    # As Arrow the sample is cut down on the workers; collect() would send one from every task to the driver.
+    ordinary = (
+        docs.select("doc_id", F.substring("text", 1, 400).alias("text"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toArrow()["text"].to_pylist()
+    )
+    examples = [(tokens(line.encode()), UNKNOWN) for text in ordinary for line in (text or "").split("\n")[:2]
                 if not _pairs(line) & known_pairs]
     for _ in range(8):
         for text in LOOKALIKES:
