@@ -24,9 +24,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    others = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows that repeat an id are one document: the least of them stays. Rows
+    without an id cannot be told apart and all stay.
+    """
+    groups = near_duplicate_groups(docs)
+    others = groups.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    single = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(single.select("row.*"))
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,11 +47,9 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix takes it, which may be not at all."""
-    copies = mixing.mix_documents(
+    mixed = mixing.mix_documents(
         docs.select("doc_id", "text", F.array("source").alias("sources")), queries.cycled_weights)
-    taken = copies.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(taken, "doc_id").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(docs.columns)
+    return mixing.take_copies(docs, mixed)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

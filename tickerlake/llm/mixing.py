@@ -13,7 +13,7 @@ import json
 from collections import deque
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.session import new_workspace
@@ -86,34 +86,41 @@ def least_cost_flow(sizes: dict[tuple, int], targets: dict, uses: int = MAX_USES
     return taken
 
 
+def document_place(seed: int = 17) -> Column:
+    """Where a document stands in the seeded order; rows that repeat id and text share a place."""
+    return F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"))
+
+
 def mix_documents(
     docs: DataFrame, weights: Callable[[list], dict], seed: int = 17, uses: int = MAX_USES
 ) -> DataFrame:
     """How many times the mix takes each document, returned as ``copies`` from 0 to ``uses``.
 
     ``docs`` needs ``doc_id``, ``text`` and ``sources``, an array of text; null
-    is a source of its own. ``weights`` gives each source its weight, from the
+    is a source of its own, and that of documents without any. ``weights`` gives each source its weight, from the
     list of sources by code point with null last; there must be few enough
     sources and patterns for the driver. Also returns ``size`` in words (0 for
-    a null text), and ``source_size`` and ``target`` of the first source.
+    a null text), ``source_size`` and ``target`` of the first source, and ``place``.
     Equal seeds give equal results. Documents without words are never taken.
     """
     spark = docs.sparkSession
+    sources = F.when(F.size("sources") > 0, F.col("sources")).otherwise(F.array(F.lit(None).cast("string")))
     rows = publish(
         docs.select(
-            "doc_id", F.to_json(F.array_sort(F.array_distinct("sources"))).alias("pattern"),
+            "doc_id", F.to_json(F.array_sort(F.array_distinct(sources))).alias("pattern"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text")).alias("place"),
+            document_place(seed).alias("place"),
         ).withColumn("slot", F.shiftrightunsigned("place", 64 - ORDER_BITS)),
         f"{new_workspace(spark, 'mixing')}/documents")
-    sizes = {tuple(json.loads(r[0])): r[1] for r in rows.groupBy("pattern").agg(F.sum("size")).collect()}
+    summed = {tuple(json.loads(r[0])): r for r in rows.groupBy("pattern").agg(F.sum("size")).collect()}
+    sizes = {p: r[1] for p, r in summed.items()}
     sources = sorted({s for pattern in sizes for s in pattern}, key=lambda s: (s is None, s or ""))
     held = {s: sum(n for pattern, n in sizes.items() if s in pattern) for s in sources}
     own = {s: sum(n / len(pattern) for pattern, n in sizes.items() if s in pattern) for s in sources}
     targets = balanced_targets(own, weights(sources), uses)
     taken = least_cost_flow(sizes, targets, uses)
     plan = spark.createDataFrame(
-        [(json.dumps(p, ensure_ascii=False, separators=(",", ":")), held[p[0]], float(targets[p[0]]),
+        [(summed[p][0], held[p[0]], float(targets[p[0]]),
           *divmod(taken[p], n or 1)) for p, n in sizes.items()],
         "pattern string, source_size bigint, target double, copies bigint, wanted bigint")
     # The plan and its cuts have one row per pattern, and patterns were collected above.
@@ -124,7 +131,16 @@ def mix_documents(
     once_more = F.coalesce(F.col("slot") < F.col("last_slot"), F.lit(False)) | F.col("_place").isNotNull()
     return placed.select(
         "doc_id", "size", "source_size", "target",
-        F.when(F.col("size") > 0, F.col("copies") + once_more.cast("bigint")).otherwise(0).alias("copies"))
+        F.when(F.col("size") > 0, F.col("copies") + once_more.cast("bigint")).otherwise(0).alias("copies"), "place")
+
+
+def take_copies(docs: DataFrame, mixed: DataFrame, seed: int = 17) -> DataFrame:
+    """Rows of ``docs`` as often as ``mixed``, the mix of the same documents and seed, takes them."""
+    taken = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("place").alias("_place")).agg(
+        F.max("copies").cast("int").alias("_copies"))
+    placed = docs.withColumn("_own_place", document_place(seed))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own_place") == F.col("_place"))
+    return placed.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
 
 
 def _last_slots(planned: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -98,26 +100,37 @@ def statements(line: str) -> Iterator[tuple[str, list[tuple[str, str, int]]]]:
 
 
 def literal_spans(text: str) -> Iterator[Span]:
-    """Literals that reach a sensitive name, directly or through constants defined before."""
-    constants: dict[str, list[tuple[str, int]]] = {}
+    """Literals that reach a sensitive name, directly or through constants defined before.
+
+    Statements are read once forwards and once backwards. On the way back each
+    constant knows the most sensitive name that its value goes on to reach, so
+    the work grows with the text, however often constants are joined.
+    """
+    assigned: list[tuple[str, list[tuple[str, int]], list[str]]] = []
+    known: set[str] = set()
     start = 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
             for name, terms in statements(line):
-                literals = []
+                literals, used = [], []
                 for kind, value, place in terms:
-                    if kind in ("single", "double"):
+                    if kind == "name" and value in known:
+                        used.append(value)
+                    elif kind in ("single", "double") or re.search("[0-9]", value) and re.search("[A-Za-z]", value):
                         literals.append((value, start + place))
-                    elif kind == "name" and value in constants:
-                        literals += constants[value]
-                    elif re.search("[0-9]", value) and re.search("[A-Za-z]", value):
-                        literals.append((value, start + place))
-                constants[name] = literals
-                if weight := name_weight(name):
-                    for value, place in literals:
-                        if (score := weight * literal_strength(value)) >= REPORT_FROM:
-                            yield "literal", place, place + len(value), place, name, score
+                known.add(name)
+                assigned.append((name, literals, used))
         start += len(line) + 1
+    reached: dict[str, tuple[float, str]] = {}
+    for name, literals, used in reversed(assigned):
+        weight, target = max((name_weight(name), name), reached.pop(name, (0.0, "")), key=lambda x: x[0])
+        if weight:
+            for value, place in literals:
+                if (score := weight * literal_strength(value)) >= REPORT_FROM:
+                    yield "literal", place, place + len(value), place, target, score
+            for constant in used:
+                if weight >= reached.get(constant, (0.0, ""))[0]:
+                    reached[constant] = weight, target
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -126,12 +139,9 @@ def find_secrets(text: str | None) -> list[Span]:
         return []
     spans = list(pattern_spans(text))
     covered = sorted((s, e) for _, s, e, *_ in spans)
-    best: dict[tuple[int, int], Span] = {}
-    for span in literal_spans(text):
-        place = span[1:3]
-        if place not in best or span[5] > best[place][5]:
-            best[place] = span
-    spans += [x for x in best.values() if not any(s <= x[1] and x[2] <= e for s, e in covered)]
+    # The farthest end of the first n covered spans.
+    ends = [0, *accumulate((e for _, e in covered), max)]
+    spans += [x for x in literal_spans(text) if ends[bisect_right(covered, (x[1], math.inf))] < x[2]]
     return sorted(spans, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
 
