@@ -47,9 +47,7 @@ def blank_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix takes it, which may be not at all."""
-    mixed = mixing.mix_documents(
-        docs.select("doc_id", "text", F.array("source").alias("sources")), queries.cycled_weights)
-    return mixing.take_copies(docs, mixed)
+    return mixing.take_documents(docs, F.array("source"), queries.cycled_weights)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

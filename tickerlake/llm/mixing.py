@@ -86,32 +86,22 @@ def least_cost_flow(sizes: dict[tuple, int], targets: dict, uses: int = MAX_USES
     return taken
 
 
-def document_place(seed: int = 17) -> Column:
-    """Where a document stands in the seeded order; rows that repeat id and text share a place."""
-    return F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"))
+def measured(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """``docs`` with the pattern of their sources, their size in words, and their place and slot in a seeded order.
 
-
-def mix_documents(
-    docs: DataFrame, weights: Callable[[list], dict], seed: int = 17, uses: int = MAX_USES
-) -> DataFrame:
-    """How many times the mix takes each document, returned as ``copies`` from 0 to ``uses``.
-
-    ``docs`` needs ``doc_id``, ``text`` and ``sources``, an array of text; null
-    is a source of its own, and that of documents without any. ``weights`` gives each source its weight, from the
-    list of sources by code point with null last; there must be few enough
-    sources and patterns for the driver. Also returns ``size`` in words (0 for
-    a null text), ``source_size`` and ``target`` of the first source, and ``place``.
-    Equal seeds give equal results. Documents without words are never taken.
+    Rows that repeat id and text share a place.
     """
-    spark = docs.sparkSession
     sources = F.when(F.size("sources") > 0, F.col("sources")).otherwise(F.array(F.lit(None).cast("string")))
-    rows = publish(
-        docs.select(
-            "doc_id", F.to_json(F.array_sort(F.array_distinct(sources))).alias("pattern"),
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-            document_place(seed).alias("place"),
-        ).withColumn("slot", F.shiftrightunsigned("place", 64 - ORDER_BITS)),
-        f"{new_workspace(spark, 'mixing')}/documents")
+    place = F.xxhash64(F.lit(seed), "doc_id", F.xxhash64("text"))
+    return docs.select(
+        "*", F.to_json(F.array_sort(F.array_distinct(sources))).alias("pattern"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        place.alias("place"), F.shiftrightunsigned(place, 64 - ORDER_BITS).alias("slot"))
+
+
+def plan_mix(rows: DataFrame, weights: Callable[[list], dict], uses: int = MAX_USES) -> DataFrame:
+    """One row per pattern: its use of every document, and where the order ends for one more use."""
+    spark = rows.sparkSession
     summed = {tuple(json.loads(r[0])): r for r in rows.groupBy("pattern").agg(F.sum("size")).collect()}
     sizes = {p: r[1] for p, r in summed.items()}
     sources = sorted({s for pattern in sizes for s in pattern}, key=lambda s: (s is None, s or ""))
@@ -120,27 +110,15 @@ def mix_documents(
     targets = balanced_targets(own, weights(sources), uses)
     taken = least_cost_flow(sizes, targets, uses)
     plan = spark.createDataFrame(
-        [(summed[p][0], held[p[0]], float(targets[p[0]]),
-          *divmod(taken[p], n or 1)) for p, n in sizes.items()],
+        [(summed[p][0], held[p[0]], float(targets[p[0]]), *divmod(taken[p], n or 1)) for p, n in sizes.items()],
         "pattern string, source_size bigint, target double, copies bigint, wanted bigint")
-    # The plan and its cuts have one row per pattern, and patterns were collected above.
-    planned = rows.join(F.broadcast(plan), "pattern")
-    cut = planned.join(F.broadcast(_last_slots(planned)), "pattern", "left")
-    picked = _edge_documents(cut).select(F.col("place").alias("_place"), F.col("doc_id").alias("_id")).distinct()
-    placed = cut.join(picked, F.col("place").eqNullSafe(F.col("_place")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    once_more = F.coalesce(F.col("slot") < F.col("last_slot"), F.lit(False)) | F.col("_place").isNotNull()
-    return placed.select(
-        "doc_id", "size", "source_size", "target",
-        F.when(F.col("size") > 0, F.col("copies") + once_more.cast("bigint")).otherwise(0).alias("copies"), "place")
-
-
-def take_copies(docs: DataFrame, mixed: DataFrame, seed: int = 17) -> DataFrame:
-    """Rows of ``docs`` as often as ``mixed``, the mix of the same documents and seed, takes them."""
-    taken = mixed.where("copies > 0").groupBy(F.col("doc_id").alias("_id"), F.col("place").alias("_place")).agg(
-        F.max("copies").cast("int").alias("_copies"))
-    placed = docs.withColumn("_own_place", document_place(seed))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own_place") == F.col("_place"))
-    return placed.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    # The plan and its ends have one row per pattern, and patterns were collected above.
+    folder = new_workspace(spark, "mixing")
+    # Each step builds on the one before, so its few rows are stored.
+    for step in (_last_slots, _last_places, _closing_places):
+        found = step(rows.join(F.broadcast(plan), "pattern"))
+        plan = publish(plan.join(F.broadcast(found), "pattern", "left"), f"{folder}/{step.__name__.strip('_')}")
+    return plan
 
 
 def _last_slots(planned: DataFrame) -> DataFrame:
@@ -154,21 +132,66 @@ def _last_slots(planned: DataFrame) -> DataFrame:
     )
 
 
-def _edge_documents(cut: DataFrame) -> DataFrame:
-    """Documents of the last slot that still fit the wanted words, and the one that best fills the rest.
+def _last_places(planned: DataFrame) -> DataFrame:
+    """Per pattern, the last place in the last slot that still fits, and the words missing after it.
 
     Only the last slot, a small part of a pattern, has to be put in order.
     """
-    within = Window.partitionBy("pattern").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    edge = cut.where("slot = last_slot and size > 0").withColumn("upto", F.col("before") + F.sum("size").over(within))
-    missing = edge.groupBy("pattern").agg(
-        F.min(F.col("wanted") - F.when(F.col("upto") <= F.col("wanted"), F.col("upto")).otherwise(F.col("before")))
-        .alias("missing"))
-    left = cut.where("slot > last_slot and size > 0").select("pattern", "doc_id", "place", "size").union(
-        edge.where("upto > wanted").select("pattern", "doc_id", "place", "size"))
-    closing = (
-        left.join(F.broadcast(missing), "pattern").where("size < 2 * missing").groupBy("pattern")
-        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "place", "doc_id")).alias("best"))
-        .select("best.doc_id", "best.place")
+    upto = F.col("before") + F.sum("size").over(Window.partitionBy("pattern").orderBy("place"))
+    edge = planned.where("slot = last_slot and size > 0").withColumn("upto", upto)
+    fits = F.col("upto") <= F.col("wanted")
+    return edge.groupBy("pattern").agg(
+        F.max(F.when(fits, F.col("place"))).alias("last_place"),
+        (F.max("wanted") - F.coalesce(F.max(F.when(fits, F.col("upto"))), F.max("before"))).alias("missing"))
+
+
+def _closing_places(planned: DataFrame) -> DataFrame:
+    """Per pattern, the place of the later document that best fills the missing words."""
+    later = "slot > last_slot or slot = last_slot and (last_place is null or place > last_place)"
+    return (
+        planned.where(later).where("size > 0 and size < 2 * missing").groupBy("pattern")
+        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "place")).alias("best"))
+        .select("pattern", F.col("best.place").alias("closing_place"))
     )
-    return edge.where("upto <= wanted").select("doc_id", "place").union(closing)
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    once_more = F.expr("slot < last_slot or slot = last_slot and place <= last_place or place = closing_place")
+    copies = F.when(F.col("size") > 0, F.col("copies") + F.coalesce(once_more, F.lit(False)).cast("bigint")).otherwise(0)
+    return rows.join(F.broadcast(plan), "pattern").withColumn("copies", copies)
+
+
+def mix_documents(
+    docs: DataFrame, weights: Callable[[list], dict], seed: int = 17, uses: int = MAX_USES
+) -> DataFrame:
+    """How many times the mix takes each document, returned as ``copies`` from 0 to ``uses``.
+
+    ``docs`` needs ``doc_id``, ``text`` and ``sources``, an array of text; null
+    is a source of its own, and that of documents without any. ``weights``
+    gives each source its weight, from the list of sources by code point with
+    null last; there must be few enough sources and patterns for the driver.
+    Also returns ``size`` in words (0 for a null text), and ``source_size`` and
+    ``target`` of the first source. Equal seeds give equal results. Documents
+    without words are never taken.
+    """
+    rows = _stored_measures(docs, seed)
+    return _with_copies(rows, plan_mix(rows, weights, uses)).select("doc_id", "size", "source_size", "target", "copies")
+
+
+def take_documents(
+    docs: DataFrame, sources: Column, weights: Callable[[list], dict], seed: int = 17, uses: int = MAX_USES
+) -> DataFrame:
+    """Rows of ``docs`` as often as the mix takes them.
+
+    The plan is small and goes to every task, so the texts are read a second
+    time but never shuffled.
+    """
+    rows = docs.select("doc_id", "text", sources.alias("sources"), F.struct(*docs.columns).alias("row"))
+    plan = plan_mix(_stored_measures(rows, seed), weights, uses)
+    return _with_copies(measured(rows, seed), plan).where("copies > 0").select(
+        "row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+
+
+def _stored_measures(docs: DataFrame, seed: int) -> DataFrame:
+    rows = measured(docs.select("doc_id", "text", "sources"), seed).drop("text", "sources")
+    return publish(rows, f"{new_workspace(docs.sparkSession, 'mixing')}/documents")
