@@ -7,6 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.factories import EXTRACT, series
+from tickerlake.operators.indicators import daily_returns, rolling_metrics
+from tickerlake.operators.marts import company_dimension, performance_fact, ticker_report
+from tickerlake.operators.staging import stage_companies, stage_prices
+from tickerlake.plans import jobs
 from tickerlake.plans.build import build_layers, check_report, gated_build
 
 COMPANY_SCHEMA = ("symbol string, _extracted_at timestamp, _source_series string, Name string, Sector string, "
@@ -43,3 +47,17 @@ def test_orphan_blocks_the_report(spark, tmp_path):
     out = gated_build(layers).collect()
     assert not any(r.report_published for r in out)
     assert not (tmp_path / "ws" / "rpt_ticker_dashboard").exists()
+
+
+def test_daily_run_reports_landed_sessions(spark, data_dir):
+    """The report equals one over the raw logs joined with the new bars and profiles, built without storing anything."""
+    root = f"{data_dir}/sf0.001"
+    prices = spark.read.parquet(f"{root}/raw_daily_prices.parquet").unionByName(
+        jobs.run_flatten_daily_responses(spark, root), allowMissingColumns=True)
+    profiles = spark.read.parquet(f"{root}/raw_company_overview.parquet").unionByName(
+        jobs.run_flatten_overview_responses(spark, root), allowMissingColumns=True)
+    performance = performance_fact(rolling_metrics(daily_returns(stage_prices(prices))))
+    expected = ticker_report(performance, company_dimension(stage_companies(profiles)))
+    got = jobs.run_daily_run(spark, root)
+    assert got.columns == expected.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))

@@ -137,6 +137,11 @@ def check_report(t: LayerTables) -> DataFrame:
     return publish(graded, f"{t.workspace}/check_report")
 
 
+def report_to_check(t: LayerTables) -> DataFrame:
+    """The report that the checks of this build have read, published or not."""
+    return t.spark.read.parquet(f"{t.workspace}/{UNCHECKED_REPORT}")
+
+
 def gated_build(t: LayerTables) -> DataFrame:
     """Runs every check and publishes the report only when no error-level check failed.
 
@@ -146,6 +151,5 @@ def gated_build(t: LayerTables) -> DataFrame:
     blocking = q.enforce([r.asDict() for r in report_rows.where(F.col("status") == q.ERROR).collect()])
     published = not blocking
     if published:
-        checked = t.spark.read.parquet(f"{t.workspace}/{UNCHECKED_REPORT}")
-        publish(checked, f"{t.workspace}/rpt_ticker_dashboard")
+        publish(report_to_check(t), f"{t.workspace}/rpt_ticker_dashboard")
     return report_rows.withColumn("report_published", F.lit(published))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerlake.operators import analytics as an
 from tickerlake.operators import incremental as inc
@@ -18,7 +19,7 @@ from tickerlake.operators import quality as q
 from tickerlake.operators.indicators import daily_returns, rolling_metrics, weekly_rolling_metrics
 from tickerlake.operators.marts import company_dimension, performance_fact, ticker_report
 from tickerlake.operators.staging import stage_companies, stage_prices, stage_prices_as_of
-from tickerlake.plans.build import LayerTables, build_layers, check_report, gated_build
+from tickerlake.plans.build import LayerTables, build_layers, check_report, gated_build, report_to_check
 from tickerlake.session import new_workspace
 from tickerlake.sources import raw_store
 from tickerlake.streaming import jobs as streams
@@ -315,6 +316,23 @@ def run_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     return raw_store.ingest_responses(_responses(spark, root), raw_paths(ws), f"{ws}/_staging")
 
 
+def run_daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """Land new daily and profile responses, refresh and check every table, and return the report.
+
+    The stored report is replaced only when no error-level check fails; the
+    returned rows are the new ones either way.
+    """
+    ws = new_workspace(spark, "daily_run")
+    paths = raw_paths(f"{ws}/landed")
+    new = _responses(spark, root).where(F.col("function").isin(resp.DAILY, resp.OVERVIEW))
+    raw_store.ingest_responses(new, paths, f"{ws}/_staging", (RAW_DAILY, RAW_OVERVIEW))
+    raw = {name: raw_store.with_appended(stored, paths.by_table()[name])
+           for name, stored in _raw_logs(spark, root).items()}
+    layers = build_layers(spark, raw, table_path(root, PRICE_FACT_SNAPSHOT), ws, _now())
+    gated_build(layers)
+    return report_to_check(layers)
+
+
 # --- analytics -----------------------------------------------------------------------
 
 def run_restatement_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ merged schema keeps that order.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake.sources import responses as resp
-from tickerlake.sources.tables import RAW_DAILY, RAW_OVERVIEW, RAW_WEEKLY
+from tickerlake.sources.tables import RAW_DAILY, RAW_OVERVIEW, RAW_TABLES, RAW_WEEKLY
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame | None:
@@ -101,13 +102,14 @@ class RawPaths:
         return {RAW_DAILY: self.daily, RAW_WEEKLY: self.weekly, RAW_OVERVIEW: self.overview}
 
 
-def flatten_batches(responses: DataFrame) -> dict[str, DataFrame]:
-    """The three raw batches a response table yields."""
-    return {
-        RAW_DAILY: resp.flatten_prices(responses, resp.DAILY, extra_fields=True),
-        RAW_WEEKLY: resp.flatten_prices(responses, resp.WEEKLY, extra_fields=True),
-        RAW_OVERVIEW: resp.flatten_overview(responses),
+def flatten_batches(responses: DataFrame, tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
+    """The raw batches a response table yields for ``tables``."""
+    flatten = {
+        RAW_DAILY: lambda: resp.flatten_prices(responses, resp.DAILY, extra_fields=True),
+        RAW_WEEKLY: lambda: resp.flatten_prices(responses, resp.WEEKLY, extra_fields=True),
+        RAW_OVERVIEW: lambda: resp.flatten_overview(responses),
     }
+    return {name: flatten[name]() for name in tables}
 
 
 def stage_batches(batches: dict[str, DataFrame], staging: str) -> dict[str, DataFrame]:
@@ -129,21 +131,25 @@ def stage_batches(batches: dict[str, DataFrame], staging: str) -> dict[str, Data
     return staged
 
 
-def ingest_responses(responses: DataFrame, paths: RawPaths, staging: str) -> DataFrame:
+def ingest_responses(
+    responses: DataFrame, paths: RawPaths, staging: str, tables: Sequence[str] = RAW_TABLES
+) -> DataFrame:
     """Land one response batch into the raw logs; returns rows appended per table.
 
     Rejected responses go to the quarantine table with their reason. If any
-    of the three flattened batches is empty nothing is appended anywhere.
+    of the flattened batches is empty, a warning names it and nothing is appended.
     A rerun after a stop appends the batch again; staging keeps the newest
     observation of each key, so repeated rows never change staged results.
     """
     spark = responses.sparkSession
     _, rejected = resp.split_responses(responses)
     keep_rejected(rejected, paths.quarantine)
-    staged = stage_batches(flatten_batches(responses), staging)
+    staged = stage_batches(flatten_batches(responses, tables), staging)
     counts = {name: df.count() for name, df in staged.items()}
     appended = {name: 0 for name in staged}
-    if all(n > 0 for n in counts.values()):
+    if empty := [name for name, n in counts.items() if n == 0]:
+        logging.getLogger(__name__).warning("No rows for %s; nothing is appended", ", ".join(empty))
+    else:
         for name, df in staged.items():
             appended[name] = append_widen(df, paths.by_table()[name])
     return spark.createDataFrame(list(appended.items()), "table_name string, rows_appended bigint")
