@@ -28,7 +28,7 @@ LOCAL_CONF = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
-WAREHOUSE_CONF = "tickerlake.warehouse.dir"
+WAREHOUSE_CONF = "spark.tickerlake.warehouse.dir"
 
 
 def build_session(master: str | None = None, app: str = "tickerlake", **conf: str) -> SparkSession:
@@ -49,7 +49,7 @@ def build_session(master: str | None = None, app: str = "tickerlake", **conf: st
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors where jobs keep their tables.
 
-    Taken from ``tickerlake.warehouse.dir`` or else from the cluster's
+    Taken from ``spark.tickerlake.warehouse.dir`` or else from the cluster's
     ``spark.checkpoint.dir``. Only a local session with neither set gets a
     fresh folder of its own, because there the local disk is the shared disk.
     """
@@ -60,7 +60,7 @@ def shared_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
-                "Set spark.checkpoint.dir (or tickerlake.warehouse.dir) to a folder all executors share"
+                "Set spark.checkpoint.dir (or spark.tickerlake.warehouse.dir) to a folder all executors share"
             )
         root = tempfile.mkdtemp(prefix="tickerlake-")
         spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
