@@ -53,14 +53,16 @@ def commit_batch(store: str, batch: int, changes: DataFrame, ranks: bytes, token
     ``changes`` holds ``doc_id``, ``text``, ``source``, ``lang`` and
     ``deleted``; a document that is known already is revised. Batches are
     numbered upwards. Of rows that repeat an id within a batch one stands, a
-    deletion before others, then the one with most tokens. Null sources and
-    languages are groups of their own. Each tokenizer has its own counts.
+    deletion before others, then the one with most tokens. Rows without an id
+    all count and cannot be revised. Null sources and languages are groups of
+    their own. Each tokenizer has its own counts.
     """
     spark = changes.sparkSession
     counted = changes.select(
         "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"),
         F.when(F.coalesce("deleted", F.lit(False)), F.lit(None)).otherwise(token_count(F.col("text"), ranks)).alias("tokens"))
-    new = counted.groupBy("doc_id").agg(
+    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    new = counted.groupBy("doc_id", nameless.alias("nameless")).agg(
         F.max(F.struct(F.col("tokens").isNull().alias("gone"), "tokens", "source", "lang", "tokenizer")).alias("row"))
     counts = f"{store}/counts"
     new.select("doc_id", "row.source", "row.lang", "row.tokenizer", "row.tokens").write.mode("overwrite").parquet(
@@ -68,7 +70,7 @@ def commit_batch(store: str, batch: int, changes: DataFrame, ranks: bytes, token
     written = spark.read.parquet(f"{counts}/batch={batch}")
     earlier = _batches(spark, counts, COUNTS).where((F.col("batch") < batch) & (F.col("tokenizer") == tokenizer))
     old = (
-        earlier.join(written.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+        earlier.join(written.select("doc_id"), "doc_id", "left_semi")
         .groupBy("doc_id").agg(F.max_by(F.struct(*KEYS, "tokens"), "batch").alias("row")).select("row.*")
     )
     signed = written.select(*KEYS, "tokens", F.lit(1).alias("sign")).union(old.select("*", F.lit(-1))).where("tokens is not null")
