@@ -82,3 +82,23 @@ def test_backtest_trades_on_the_previous_flag(spark):
     (got,) = insights.trend_backtest(metrics).collect()
     assert (got.sessions, got.held_sessions) == (3, 2)
     assert math.isclose(got.strategy_return, 1.2 * 1.5 - 1) and math.isclose(got.buy_hold_return, 1.2 * 0.5 * 1.5 - 1)
+
+
+def test_splits_and_dividends_are_taken_out(spark):
+    day = lambda d: f"2026-01-{d:02d}"
+    old, new = D(2026, 1, 6), D(2026, 1, 7)
+    # Sessions on 1, 2, 5 and 6 January; the split falls on a Sunday.
+    staged = stage_prices(series(spark, "A", [10, 10, 5.5, 5]).union(series(spark, "B", [3, 3])))
+    actions = spark.createDataFrame([
+        ("A", day(4), new, "2.0000", None), ("A", day(4), new, "2.0000", None), ("A", day(6), old, None, "4.0"),
+        ("A", day(6), new, "1.0000", "0.5"), ("A", day(2), new, None, None), ("A", day(2), old, "3.0000", None),
+        ("A", day(7), new, "5.0000", None), ("A", "2025-12-01", new, "7.0000", "1"), ("B", day(2), new, None, "3"),
+        ("C", day(2), new, "2.0000", None),
+    ], "symbol string, ex_date string, _extracted_at timestamp, split_ratio string, dividend_per_share string")
+    rows = insights.split_adjusted_prices(staged, actions).orderBy("ticker", "trade_date").collect()
+    close = 10 / 2 * (1 - 0.5 / 5.5)
+    wanted = [(close, 200, None), (close, 200, 0), (5, 100, 0.1), (5, 100, 0), (3, 100, None), (3, 100, 0)]
+    assert len(rows) == len(wanted)
+    for row, (price, volume, change) in zip(rows, wanted):
+        assert math.isclose(row.adjusted_close_price, price) and math.isclose(row.adjusted_volume, volume)
+        assert row.adjusted_return is None if change is None else math.isclose(row.adjusted_return, change, abs_tol=1e-12)

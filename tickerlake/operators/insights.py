@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import utc_date
+from tickerlake.functions.columns import parse_date, parse_decimal, simple_return, utc_date
 from tickerlake.operators.indicators import by_ticker
 from tickerlake.operators.staging import COMPANY_PREFERENCE, PRICE_PREFERENCE, keep_latest, type_companies, type_prices
 
@@ -118,3 +118,44 @@ def trend_backtest(metrics: DataFrame) -> DataFrame:
         F.count("*").alias("sessions"), F.count_if("held").alias("held_sessions"),
         F.expm1(F.sum(F.when(F.col("held"), F.col("growth")).otherwise(0.0))).alias("strategy_return"),
         F.expm1(F.sum("growth")).alias("buy_hold_return"))
+
+
+def split_adjusted_prices(staged: DataFrame, raw_actions: DataFrame) -> DataFrame:
+    """Prices, volumes and returns as if past splits and dividends had not moved the price.
+
+    Of the extracts of an action the newest counts, which may withdraw it. An
+    action scales every session before its ex-date: a split by its ratio, a
+    dividend by its share of the last close before it. Actions without an
+    extracted session on or after the ex-date are not in the prices yet and
+    change nothing; nor do dividends that are no part of a known close.
+    """
+    actions = keep_latest(
+        raw_actions.select(
+            F.col("symbol").alias("ticker"), parse_date("ex_date").alias("trade_date"), "_extracted_at",
+            parse_decimal("split_ratio").alias("ratio"), parse_decimal("dividend_per_share").alias("dividend")),
+        ["ticker", "trade_date"], ["_extracted_at", "ratio", "dividend"],
+    ).where("ratio > 0 or dividend > 0").drop("_extracted_at")
+    # An action stands between the sessions before its ex-date and those from it on.
+    events = staged.withColumn("session", F.lit(True)).unionByName(
+        actions.withColumn("session", F.lit(False)), allowMissingColumns=True)
+    ticker = Window.partitionBy("ticker")
+    forwards = ticker.orderBy("trade_date", "session")
+    backwards = ticker.orderBy(F.desc("trade_date"), F.desc("session"))
+    traded = F.col("session") & (F.col("trade_date") <= utc_date(F.col("_extracted_at")))
+    before = F.last("close_price", ignorenulls=True).over(forwards).cast("double")
+    events = events.select(
+        "*", before.alias("before"), F.coalesce(F.max(traded).over(backwards), F.lit(False)).alias("reached"))
+    counts = ~F.col("session") & F.col("reached")
+    split = F.when(counts & (F.col("ratio") > 0), F.col("ratio").cast("double")).otherwise(1.0)
+    paid = F.col("dividend").cast("double")
+    left = F.when(counts & (paid > 0) & (paid < F.col("before")), 1 - paid / F.col("before")).otherwise(1.0)
+    scaled = events.select(
+        "*", F.product(left / split).over(backwards).alias("price_factor"),
+        F.product(split).over(backwards).alias("volume_factor")).where("session")
+    adjusted = scaled.select(
+        "ticker", "trade_date", "close_price", "price_factor",
+        *[(F.col(c).cast("double") * F.col("price_factor")).alias(f"adjusted_{c}") for c in PRICE_COLUMNS[:4]],
+        (F.col("volume") * F.col("volume_factor")).alias("adjusted_volume"))
+    previous = F.lag("adjusted_close_price").over(ticker.orderBy("trade_date"))
+    return adjusted.withColumn("previous", previous).withColumn(
+        "adjusted_return", simple_return("adjusted_close_price", "previous")).drop("previous")

@@ -26,6 +26,7 @@ from tickerlake.streaming import jobs as streams
 from tickerlake.sources import responses as resp
 from tickerlake.sources.tables import (
     PRICE_FACT_SNAPSHOT,
+    RAW_ACTIONS,
     RAW_DAILY,
     RAW_OVERVIEW,
     RAW_WEEKLY,
@@ -429,6 +430,10 @@ def run_trend_backtest(spark: SparkSession, root: str) -> DataFrame:
     return insights.trend_backtest(run_rolling_metrics(spark, root))
 
 
+def run_split_adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    return insights.split_adjusted_prices(run_stage_prices(spark, root), _raw(spark, root, RAW_ACTIONS))
+
+
 # --- streaming -----------------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_DAILY = "raw_daily_prices"
 RAW_WEEKLY = "raw_weekly_prices"
 RAW_OVERVIEW = "raw_company_overview"
+RAW_ACTIONS = "raw_corporate_actions"
 RESPONSES = "responses"
 PRICE_FACT_SNAPSHOT = "price_fact_snapshot"
 
