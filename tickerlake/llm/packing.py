@@ -10,9 +10,10 @@ windows, and none is padded.
 from __future__ import annotations
 
 import base64
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ DOCUMENTS_AT_ONCE = 1000
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+# White space as the split pattern knows it; Python's also takes in four separators.
+LONG_RUN = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}")
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -37,13 +40,43 @@ PIECES = (
 )
 
 
-@cache
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+class Encoder:
     """The byte-level BPE given by the content of a ``.tiktoken`` rank file."""
-    pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs},
-        special_tokens=SPECIAL_TOKENS)
+
+    def __init__(self, ranks: bytes):
+        self.ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}
+        self.words = tiktoken.Encoding(
+            "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens=SPECIAL_TOKENS)
+
+    @cached_property
+    def piece(self) -> tiktoken.Encoding:
+        """Merges a whole text as one piece."""
+        return tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode(self, text: str | None) -> list[int]:
+        """Tokens of a whole text; none for a null or empty one."""
+        text = text or ""
+        try:
+            return self.words.encode(text, allowed_special="all")
+        except ValueError:
+            # The split pattern runs out of stack on about a million white-space characters in a row.
+            return self._encode_around_runs(text)
+
+    def _encode_around_runs(self, text: str) -> list[int]:
+        ids, done = [], 0
+        for run in LONG_RUN.finditer(text):
+            # As in the split pattern, the last character of a run belongs to the word that follows.
+            closed = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
+            end = run.end() if closed else run.end() - 1
+            ids += self.words.encode(text[done:run.start()], allowed_special="all")
+            ids += self.piece.encode(text[run.start():end], disallowed_special=())
+            done = end
+        return ids + self.words.encode(text[done:], allowed_special="all")
+
+
+@cache
+def load_encoder(ranks: bytes) -> Encoder:
+    return Encoder(ranks)
 
 
 def read_ranks(path: str) -> bytes:
@@ -111,7 +144,7 @@ def pack_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks)
+        encoder = load_encoder(ranks)
         packer = Packer(TaskContext.get().partitionId() << 33)
         held: dict[int, tuple[int | None, np.ndarray]] = {}
         number = 0
@@ -120,7 +153,7 @@ def pack_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
         for batch in parts:
             windows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode(text.as_py() or "", allowed_special="all")
+                ids = encoder.encode(text.as_py())
                 held[number] = doc_id, np.array([*ids, END_OF_DOCUMENT], "<u4")
                 windows += packer.add(number, len(ids) + 1)
                 number += 1

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.packing import load_encoding
+from tickerlake.llm.packing import load_encoder
 
 KEYS = ("source", "lang", "tokenizer")
 COUNTS = "doc_id bigint, source string, lang string, tokenizer string, tokens bigint, batch bigint"
@@ -27,8 +27,8 @@ def token_count(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("bigint")
     def counted(texts: pa.Array) -> pa.Array:
-        encoding = load_encoding(ranks)
-        return pa.array([len(encoding.encode(x.as_py() or "", allowed_special="all")) for x in texts], pa.int64())
+        encoder = load_encoder(ranks)
+        return pa.array([len(encoder.encode(x.as_py())) for x in texts], pa.int64())
 
     return counted(text)
 
