@@ -39,6 +39,18 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
     ],
+    "LGPL": [
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+    ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+    ],
     "BSD": [
         "Licensed under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
@@ -49,6 +61,17 @@ TEMPLATES = {
         "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "ISC": [
+        "Licensed under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "CC0": [
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "SPDX-License-Identifier: CC0-1.0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+    ],
     "CC-BY": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -62,6 +85,25 @@ TEMPLATES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
 }
+# Names that short notices give a licence.
+SHORT_NAMES = {
+    "MIT": ["MIT"],
+    "Apache-2.0": ["Apache-2.0", "Apache 2.0", "Apache License 2.0", "Apache"],
+    "GPL": ["GPL", "GPLv2", "GPLv3", "GPL-2.0", "GPL-3.0", "GNU GPL", "GNU General Public"],
+    "LGPL": ["LGPL", "LGPLv2.1", "LGPLv3", "LGPL-2.1", "LGPL-3.0", "GNU LGPL", "GNU Lesser General Public"],
+    "AGPL": ["AGPL", "AGPLv3", "AGPL-3.0", "GNU AGPL", "GNU Affero General Public"],
+    "BSD": ["BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD 2-Clause", "BSD 3-Clause"],
+    "MPL-2.0": ["MPL", "MPL-2.0", "MPL 2.0", "Mozilla Public"],
+    "ISC": ["ISC"],
+    "CC0": ["CC0", "CC0-1.0", "CC0 1.0"],
+    "CC-BY": ["CC BY", "CC-BY", "CC-BY-4.0"],
+    "CC-BY-SA": ["CC BY-SA", "CC-BY-SA", "CC-BY-SA-4.0"],
+    "CC-BY-NC": ["CC BY-NC", "CC-BY-NC", "CC-BY-NC-4.0"],
+}
+SHORT_FORMS = ("{} License", "{} licensed", "License: {}", "Licensed under {}", "Released under {}", "Distributed under the {}")
+SHORT_TEMPLATES = {f: [form.format(name) for name in names for form in SHORT_FORMS] for f, names in SHORT_NAMES.items()}
+# Words that name a licence.
+NAME = re.compile(rb"mit|apache(?:-.*)?|gnu|[al]?gpl(?:v?[0-9.]*|-.*)|lesser|affero|bsd(?:-.*)?|mpl(?:-.*)?|mozilla|isc|cc0?(?:-.*)?")
 UNKNOWN = "unknown"
 # Ordinary sentences that use the same words.
 LOOKALIKES = [
@@ -69,10 +111,13 @@ LOOKALIKES = [
     "the software is free of charge", "copyright law protects public works", "he was licensed to practise medicine",
     "use the source and redistribute the load", "this work is under review", "version 2.0 of the program is out",
     "permission is needed to enter the building", "the terms of the contract are free", "the foundation published a report",
+    "the Apache helicopter", "the MIT professors", "the GNU project", "the Mozilla browser", "an Apache server",
 ]
 TOKEN = re.compile(rb"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 # Words per window of a long paragraph; half of each window is shared with the next.
 WINDOW = 60
+# Word pairs that a match without a licence's name is measured against at least.
+NAMELESS_PAIRS = 4
 PROBABLE = 0.5
 MIN_RUN = 0.5
 
@@ -96,6 +141,9 @@ def _pairs(text: str) -> set:
     return set(zip(words, words[1:]))
 
 
+TEMPLATE_PAIRS = {f: [*map(_pairs, [*TEMPLATES[f], *SHORT_TEMPLATES[f]])] for f in TEMPLATES}
+
+
 @dataclass(frozen=True)
 class LicenceModel:
     """A row of weights per family for each known word or pair, and the temperature that calibrates them."""
@@ -128,7 +176,7 @@ def train_licences(docs: DataFrame, sample: int = 500, seed: int = 5) -> Licence
     held out to calibrate the probabilities.
     """
     rng = random.Random(seed)
-    known_pairs = set().union(*(_pairs(t) for texts in TEMPLATES.values() for t in texts))
+    known_pairs = set().union(*(pairs for each in TEMPLATE_PAIRS.values() for pairs in each))
     # As Arrow the sample is cut down on the workers; collect() would send one from every task to the driver.
     ordinary = (
         docs.select("doc_id", F.substring("text", 1, 400).alias("text"))
@@ -149,20 +197,24 @@ def train_licences(docs: DataFrame, sample: int = 500, seed: int = 5) -> Licence
                 size = max(min(len(words), 6), int(len(words) * rng.uniform(0.6, 1)))
                 first = rng.randint(0, len(words) - size) if len(words) > size else 0
                 examples.append(([w for w in words[first:first + size] if rng.random() > 0.03], family))
+        # Short notices are learnt whole, as each word counts.
+        examples += [(tokens(text.encode()), family) for text in SHORT_TEMPLATES[family] for _ in range(4)]
     rng.shuffle(examples)
     families = [UNKNOWN, *TEMPLATES]
     places = {g: i for i, g in enumerate(sorted({
-        g for texts in TEMPLATES.values() for t in texts for g in grams(tokens(t.encode()))}, key=repr))}
-    x = np.zeros((len(examples), len(places) + 1))
+        g for known in (TEMPLATES, SHORT_TEMPLATES) for texts in known.values() for t in texts
+        for g in grams(tokens(t.encode()))}, key=repr))}
+    x = np.zeros((len(examples), len(places) + 1), np.float32)
     for row, (words, _) in zip(x, examples):
         row[[places[g] for g in grams(words) if g in places]] = 1
         row /= np.sqrt(max(1, row.sum()))
         row[-1] = 1
-    wanted = np.array([[f == family for f in families] for _, family in examples], float)
+    wanted = np.array([[f == family for f in families] for _, family in examples], np.float32)
     held = np.arange(len(x)) % 4 == 3
-    weight = np.zeros((x.shape[1], len(families)))
+    weight = np.zeros((x.shape[1], len(families)), np.float32)
+    learnt, answers = x[~held], wanted[~held]
     for _ in range(1500):
-        weight -= 2.0 * (x[~held].T @ (_softmax(x[~held] @ weight) - wanted[~held]) / (~held).sum() + 1e-5 * weight)
+        weight -= 2.0 * (learnt.T @ (_softmax(learnt @ weight) - answers) / len(learnt) + 1e-5 * weight)
     scores = x[held] @ weight
     loss = {t: -np.log((_softmax(scores / t) * wanted[held]).sum(1) + 1e-12).mean() for t in np.arange(0.5, 3.1, 0.1)}
     temperature = float(min(loss, key=loss.get))
@@ -172,10 +224,18 @@ def train_licences(docs: DataFrame, sample: int = 500, seed: int = 5) -> Licence
 
 
 def template_share(words: list[bytes], family: str) -> float:
-    """The largest part of a template's word pairs that the words repeat, or of their own pairs if they are fewer."""
-    own = set(zip(words, words[1:]))
-    return max((len(own & pairs) / min(len(pairs), max(4, len(own)))
-                for pairs in map(_pairs, TEMPLATES[family]) if pairs), default=0.0)
+    """The largest part of a template's word pairs that the words repeat, or of their own pairs if they are fewer.
+
+    A few common pairs say little, so a short match counts in full only if it holds a licence's name.
+    """
+    own, best = set(zip(words, words[1:])), 0.0
+    for pairs in TEMPLATE_PAIRS[family]:
+        if shared := own & pairs:
+            size = min(len(pairs), len(own))
+            if size < NAMELESS_PAIRS and not any(NAME.fullmatch(w) for pair in shared for w in pair):
+                size = NAMELESS_PAIRS
+            best = max(best, len(shared) / size)
+    return best
 
 
 def find_notices(text: str | None, model: LicenceModel) -> list[dict]:
