@@ -116,6 +116,8 @@ LOOKALIKES = [
 TOKEN = re.compile(rb"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 # Words per window of a long paragraph; half of each window is shared with the next.
 WINDOW = 60
+# Words on either side of a licence's name that are also read by themselves in a long paragraph.
+BESIDE = 5
 # Word pairs that a match without a licence's name is measured against at least.
 NAMELESS_PAIRS = 4
 PROBABLE = 0.5
@@ -238,22 +240,53 @@ def template_share(words: list[bytes], family: str) -> float:
     return best
 
 
+def _windows(words: list[bytes]) -> list[tuple[int, int]]:
+    """Overlapping windows of a paragraph's words, and in a long one the words around each licence's name."""
+    windows = [(i, min(i + WINDOW, len(words))) for i in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2)]
+    if len(words) > 2 * BESIDE + 1:
+        windows += [(max(0, i - BESIDE), min(i + BESIDE + 1, len(words))) for i, w in enumerate(words) if NAME.fullmatch(w)]
+    return windows
+
+
+def _line_notices(line: bytes, words: list[bytes], model: LicenceModel) -> list[dict]:
+    """Confirmed windows of a line by start, in bytes; those of one family that overlap are one notice."""
+    confirmed = []
+    for first, last in _windows(words):
+        part = words[first:last]
+        # Without a pair from any template no prediction could be confirmed.
+        if model.pairs.isdisjoint(zip(part, part[1:])):
+            continue
+        family, probability = model.predict(part)
+        if family != UNKNOWN and probability >= PROBABLE and (share := template_share(part, family)) >= MIN_RUN:
+            confirmed.append((first, last, family, probability, share))
+    if not confirmed:
+        return []
+    places = [m.span() for m in TOKEN.finditer(line.lower())]
+    merged: dict[str, list[list]] = {}
+    for first, last, family, probability, share in sorted(confirmed):
+        notices = merged.setdefault(family, [])
+        if notices and first < notices[-1][1]:
+            notice = notices[-1]
+            notice[1] = max(notice[1], last)
+            notice[2:] = max(notice[2:], [share, probability])
+        else:
+            notices.append([first, last, share, probability])
+    return sorted(({
+        "start": places[first][0] if first else 0, "end": places[last - 1][1] if last < len(words) else len(line),
+        "family": family, "probability": probability, "template_share": share,
+    } for family, notices in merged.items() for first, last, share, probability in notices), key=lambda n: (n["start"], n["family"]))
+
+
 def find_notices(text: str | None, model: LicenceModel) -> list[dict]:
     """Notices of a text by paragraph, which is a line; long ones are read in windows that overlap."""
     found, start = [], 0
     for line in (text or "").split("\n"):
-        words = tokens(line.encode())
-        # Without a pair from any template no prediction could be confirmed.
+        raw = line.encode()
+        words = tokens(raw)
         if not model.pairs.isdisjoint(zip(words, words[1:])):
-            best = None
-            for first in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
-                part = words[first:first + WINDOW]
-                family, probability = model.predict(part)
-                if family != UNKNOWN and probability >= PROBABLE and (share := template_share(part, family)) >= MIN_RUN:
-                    best = max(best or (0, 0, ""), (share, probability, family))
-            if best:
-                found.append({"start": start, "end": start + len(line), "family": best[2],
-                              "probability": best[1], "template_share": best[0]})
+            for notice in _line_notices(raw, words, model):
+                places = {k: start + len(raw[:notice[k]].decode()) for k in ("start", "end")}
+                found.append(notice | places)
         start += len(line) + 1
     return found
 
