@@ -116,6 +116,8 @@ LOOKALIKES = [
 TOKEN = re.compile(rb"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 # Words per window of a long paragraph; half of each window is shared with the next.
 WINDOW = 60
+# Up to as many words of a line; longer words than any prose has are cut.
+PASSAGE = rf"(?:\S{{1,100}}+[^\S\n]*+){{1,{WINDOW}}}+"
 # Words on either side of a licence's name that are also read by themselves in a long paragraph.
 BESIDE = 5
 # Word pairs that a match without a licence's name is measured against at least.
@@ -170,22 +172,27 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return shares / shares.sum(1, keepdims=True)
 
 
-def train_licences(docs: DataFrame, sample: int = 500, seed: int = 5) -> LicenceModel:
-    """Fit the classifier on the templates and on the first paragraphs of ``sample`` documents.
+def sampled_passages(docs: DataFrame, sample: int) -> list[str]:
+    """Passages of at most ``WINDOW`` words, drawn by a hash from all places of all texts."""
+    passages = F.posexplode(F.regexp_extract_all("text", F.lit(PASSAGE), F.lit(0))).alias("place", "passage")
+    # As Arrow the sample is cut down on the workers; collect() would send one from every task to the driver.
+    return (
+        docs.select("doc_id", passages).orderBy(F.xxhash64("doc_id", "place", "passage"), "doc_id", "place")
+        .limit(sample).select("passage").toArrow()["passage"].to_pylist()
+    )
+
 
-    Sampled paragraphs only teach what ordinary text looks like, so those that
+def train_licences(docs: DataFrame, sample: int = 1000, seed: int = 5) -> LicenceModel:
+    """Fit the classifier on the templates and on ``sample`` passages of the documents.
+
+    Sampled passages only teach what ordinary text looks like, so those that
     hold a word pair of a template are left out. A quarter of the examples is
     held out to calibrate the probabilities.
     """
     rng = random.Random(seed)
     known_pairs = set().union(*(pairs for each in TEMPLATE_PAIRS.values() for pairs in each))
-    # As Arrow the sample is cut down on the workers; collect() would send one from every task to the driver.
-    ordinary = (
-        docs.select("doc_id", F.substring("text", 1, 400).alias("text"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).toArrow()["text"].to_pylist()
-    )
-    examples = [(tokens(line.encode()), UNKNOWN) for text in ordinary for line in (text or "").split("\n")[:2]
-                if not _pairs(line) & known_pairs]
+    examples = [(tokens(passage.encode()), UNKNOWN) for passage in sampled_passages(docs, sample)
+                if not _pairs(passage) & known_pairs]
     for _ in range(8):
         for text in LOOKALIKES:
             examples.append((tokens(text.encode()), UNKNOWN))
