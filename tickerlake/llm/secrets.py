@@ -42,7 +42,10 @@ SENSITIVE = {
     "credentials": 0.9, "token": 0.9, "apikey": 1.0, "privatekey": 1.0, "accesskey": 1.0, "secretkey": 1.0,
     "authkey": 1.0, "signingkey": 1.0, "encryptionkey": 1.0, "bearer": 0.8, "auth": 0.6, "key": 0.5,
 }
-PLACEHOLDER = re.compile(r"(?i)^(?:change_?me|example|placeholder|password|secret|none|null|true|false|todo)$|(.)\1{4}|[<{%]")
+# Whole values that stand for another one: common words, one repeated character, and templates such as <...>, {{...}} or %(...)s.
+PLACEHOLDER = re.compile(
+    r"(?i)change_?me|example|placeholder|password|secret|none|null|true|false|todo|(.)\1*"
+    r"|(?:<[^<>]*>|[$#%]?\{\{?[^{}]*\}\}?|\{%[^{}]*%\}|\$\([^()]*\)|%\([^()]*\)[a-z]|%[a-z_]+%|%[a-z](?![a-z0-9]))+")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 REPORT_FROM = 0.5
 
@@ -73,7 +76,7 @@ def name_weight(name: str) -> float:
 
 def literal_strength(value: str) -> float:
     """0 for placeholders, prose and short values; towards 1 the more random a literal looks."""
-    if len(value) < 6 or " " in value or PLACEHOLDER.search(value):
+    if len(value) < 6 or " " in value or PLACEHOLDER.fullmatch(value):
         return 0.0
     counts = Counter(value)
     bits = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
