@@ -1,8 +1,8 @@
 """Personal data found by patterns, then by the contexts in which it stands.
 
 Fixed patterns find e-mail and IP addresses, card and phone numbers. These seed
-a search for identifiers that no pattern knows: the word before a seed and the
-written form of the value make a graph of contexts and forms. Forms that
+a search for identifiers that no pattern knows: the last plain word before a
+value and the value's written form make a graph of contexts and forms. Forms that
 reliable contexts hold become reliable, and so do contexts that hold reliable
 forms. After a few rounds, values in reliable contexts are reported although no
 fixed pattern matches them. Everything runs as DataFrame expressions; texts are
@@ -29,9 +29,14 @@ PATTERNS = {
 KINDS = (*PATTERNS, "context")
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPACE, WORD = r"[\x20\t-\r]", r"[^\x20\t-\r]"
-# A word without digits, then the words after it that hold a digit or an at sign.
-MARKED_WORD = rf"[^\x20\t-\r0-9@]*+[0-9@]{WORD}*+"
-CONTEXT = rf"(?<!{WORD})[^\x20\t-\r0-9@]++{SPACE}++{MARKED_WORD}(?:{SPACE}++{MARKED_WORD})*+"
+# A word that holds a digit or an at sign is a value of its own. Only phone and card numbers are written with spaces.
+MARKED = r"[^\x20\t-\r0-9@]*+[0-9@]"
+SPACED = (
+    r"[^\x20\t-\r0-9@+(]*+(?:\+[0-9][\x20().0-9-]*[0-9]|\([0-9]++\)\x20?[0-9]++(?:[\x20-][0-9]++)?+"
+    r"|[0-9](?:[\x20-]?[0-9]){15,18}(?![\x20-]?[0-9]))"
+)
+# Values, and the words without digits right before them.
+CONTEXT = rf"(?<!{WORD})(?:[^\x20\t-\r0-9@]++(?={SPACE}++{MARKED})|(?:{SPACED}|{MARKED}){WORD}*+)"
 
 ROUNDS = 3
 # Occurrences without evidence that every context and form is taken to have besides its own.
@@ -124,17 +129,16 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
     )
     upto = Window.partitionBy("row", "rank").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     each = each.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(upto)).withColumn(
-        "start", F.col("end") - F.length("value"))
+        "start", F.col("end") - F.length("value")).withColumn(
+        "before", F.last(F.when(~F.col("value").rlike("[0-9@]"), F.col("value")), ignorenulls=True).over(upto))
     valid = F.lit(False)
     for i, kind in enumerate(PATTERNS):
         valid = F.when(F.col("rank") == i, is_valid(kind, F.col("value"))).otherwise(valid)
     base = each.where(F.col("rank") < len(PATTERNS)).where(valid).select("row", "rank", "start", "end")
 
-    before = F.regexp_extract("value", rf"^{WORD}++{SPACE}++", 0)
-    value = F.regexp_replace(F.substr("value", F.length(before) + 1), r"[.,;:!?)\]}\"']++$", "")
-    occurrences = each.where(F.col("rank") == len(PATTERNS)).select(
-        "row", "rank", (F.col("start") + F.length(before)).alias("start"),
-        F.lower(F.regexp_replace(before, r"[^\p{L}=:#]", "")).alias("context"), value.alias("found"),
+    value = F.regexp_replace("value", r"[.,;:!?)\]}\"']++$", "")
+    occurrences = each.where(F.col("rank") == len(PATTERNS)).where("before is not null and value rlike '[0-9@]'").select(
+        "row", "rank", "start", F.lower(F.regexp_replace("before", r"[^\p{L}=:#]", "")).alias("context"), value.alias("found"),
     ).select(
         "*", (F.col("start") + F.length("found")).alias("end"), _holds_seed(F.col("found")).alias("seed"),
         F.regexp_replace(F.regexp_replace("found", r"\p{L}+", "a"), "[0-9]", "9").alias("form"))
