@@ -112,11 +112,18 @@ def personal_data_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def token_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer after committing the whole table as one batch."""
+    """Documents and tokens by source, language and tokenizer after inserts, deletions, revisions and a repeated commit.
+
+    A fifth of the documents is deleted or cut in half, then restored, so the totals cover the whole table.
+    """
     ranks = packing.read_ranks(rank_file())
     store = new_workspace(spark, "token-counts")
-    changes = documents(spark, root).withColumn("deleted", F.lit(False))
-    token_counts.commit_batch(store, 1, changes, ranks, token_counts.tokenizer_version("byte_bpe_50k", ranks))
+    docs = documents(spark, root).withColumn("deleted", F.lit(False))
+    tenth = F.pmod(F.xxhash64("doc_id"), F.lit(10))
+    share = docs.where(F.col("doc_id").isNotNull() & (tenth < 2))
+    changed = share.withColumn("deleted", tenth == 0).withColumn("text", F.expr("left(text, length(text) div 2)"))
+    for batch, changes in ((1, docs), (2, changed), (3, share), (3, share)):
+        token_counts.commit_batch(store, batch, changes, ranks, token_counts.tokenizer_version("byte_bpe_50k", ranks))
     return token_counts.token_totals(spark, store)
 
 
