@@ -11,14 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import licenses, mixing, packing, personal_data, quality, secrets, token_counts
+from tickerlake.llm import licenses, mixing, packing, personal_data, quality, secrets, token_counts, whitening
 from tickerlake.llm.near_duplicates import near_duplicate_groups
 from tickerlake.llm.sharding import shard_by_bytes
 from tickerlake.llm.vector_search import top_inner_products
 from tickerlake.session import new_workspace
-from tickerlake.sources.tables import read_table
+from tickerlake.sources.tables import publish, read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+WHITENED = ("vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, "
+            "identity_error double")
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -92,6 +94,28 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("bigint").alias("score"))
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first four whitened components of every vector in steps of 1/256, learned from the distinct ones."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x.cast("double"))))
+    vectors = read_table(spark, root, "embeddings").where("embedding is not null").where(finite).select(
+        "vec_id", steps.alias("x"))
+    distinct = publish(vectors.select(F.col("x").alias("vector")).distinct(), f"{new_workspace(spark, 'whitening')}/distinct")
+    model = whitening.fit_whitening(distinct, 4)
+    if model is None:
+        return spark.createDataFrame([], WHITENED)
+    sums = F.lit([int(x) for x in model.sums])
+    apart = F.zip_with("x", sums, lambda x, s: (F.coalesce(x, F.lit(0)) * model.count - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    explained = F.lit([float(v / model.total_variance) for v in model.variances])
+    return vectors.select(
+        "vec_id", deviation.try_cast("bigint").alias("deviation"),
+        F.posexplode(whitening.whitened(F.col("x"), model)).alias("place", "whitened"),
+    ).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("bigint").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(whitening.identity_error(distinct, model)).alias("identity_error"))
+
+
 def byte_shards(spark: SparkSession, root: str) -> DataFrame:
     """Sixteen contiguous shards of nearly equal byte size."""
     return shard_by_bytes(documents(spark, root), 16).select(
