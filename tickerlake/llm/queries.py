@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm import licenses, mixing, packing, personal_data, quality, secrets, token_counts, whitening
+from tickerlake.llm.collocations import collocations
 from tickerlake.llm.near_duplicates import near_duplicate_groups
+from tickerlake.llm.repeated_passages import without_repeats
 from tickerlake.llm.sharding import shard_by_bytes
 from tickerlake.llm.vector_search import top_inner_products
 from tickerlake.session import new_workspace
@@ -116,6 +118,17 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
         explained[F.col("place")].alias("explained"), F.lit(whitening.identity_error(distinct, model)).alias("identity_error"))
 
 
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur more than once."""
+    return without_repeats(documents(spark, root), 400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most."""
+    return collocations(documents(spark, root), least=10, longest=3, best=2000)
+
+
 def byte_shards(spark: SparkSession, root: str) -> DataFrame:
     """Sixteen contiguous shards of nearly equal byte size."""
     return shard_by_bytes(documents(spark, root), 16).select(
