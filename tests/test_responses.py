@@ -147,7 +147,7 @@ def test_ingest_writes_nothing_when_a_dataset_is_empty(spark, tmp_path):
 def test_preview_counts_and_first_row(spark):
     series = _daily({"2026-01-05": {"1. open": "1"}, "2026-01-02": {"1. open": "1"}})
     rows = _responses(spark, [("BBB", resp.DAILY, 200, series), ("AAA", resp.DAILY, 200, series)])
-    got = {r.dataset: r for r in resp.preview(raw_store.flatten_batches(rows)).collect()}
+    got = {r.dataset: r for r in resp.preview(rows, raw_store.FUNCTIONS).collect()}
     assert got["raw_daily_prices"].rows == 4
     assert (got["raw_daily_prices"].first_symbol, got["raw_daily_prices"].first_trade_date) == ("AAA", "2026-01-02")
     assert got["raw_weekly_prices"].rows == 0 and got["raw_weekly_prices"].first_symbol is None
@@ -159,3 +159,35 @@ def test_read_responses_filters(spark, tmp_path):
     rows.write.parquet(str(tmp_path / "r"))
     got = resp.read_responses(spark, str(tmp_path / "r"), functions=[resp.OVERVIEW], symbols=["AAA"]).collect()
     assert [(r.symbol, r.function) for r in got] == [("AAA", resp.OVERVIEW)]
+
+
+def test_names_that_differ_in_case_are_columns_of_their_own(spark, tmp_path):
+    path = str(tmp_path / "overview")
+    rows = _responses(spark, [("AAA", resp.OVERVIEW, 200, '{"Name": "A", "Beta": "1", "beta": "2"}')])
+    try:
+        raw_store.append_widen(resp.flatten_overview(rows), path)
+        spark.conf.unset("spark.sql.caseSensitive")
+        row = raw_store.read_raw(spark, path).first().asDict()
+        assert (row["Beta"], row["beta"]) == ("1", "2")
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+
+
+def test_responses_that_cannot_be_typed_are_set_aside_whole(spark, tmp_path):
+    """A bad date key, an entry that is text, a price that is text and a nameless field each spoil their response only."""
+    good = {"2026-01-02": {"1. open": "1", "4. close": "1", "5. volume": None}}
+    series = {"GOOD": good, "DATE": good | {"n/a": {"4. close": "1"}}, "TEXT": good | {"2026-01-05": "down"},
+              "PRICE": good | {"2026-01-05": {"4. close": "n/a"}}, "NAME": good | {"2026-01-05": {"1. ": "2"}}}
+    rows = _responses(spark, [*((s, resp.DAILY, 200, _daily(x)) for s, x in series.items()),
+                              ("GOOD", resp.OVERVIEW, 200, '{"Name": "A"}'),
+                              ("CAP", resp.OVERVIEW, 200, '{"Name": "B", "MarketCapitalization": "much"}')])
+    paths = raw_store.RawPaths(*(str(tmp_path / n) for n in ("d", "w", "o", "q")))
+    tables = ("raw_daily_prices", "raw_company_overview")
+    landed = raw_store.ingest_responses(rows, paths, str(tmp_path / "s"), tables, typed=True)
+    assert {tuple(r) for r in landed.collect()} == {("raw_daily_prices", 1), ("raw_company_overview", 1)}
+    rejected = {r.symbol: (r.reason, r.body) for r in raw_store.read_raw(spark, paths.quarantine).collect()}
+    assert {s: reason for s, (reason, _) in rejected.items()} == {
+        "DATE": "malformed_series", "TEXT": "malformed_series", "PRICE": "unreadable_value", "NAME": "unreadable_value",
+        "CAP": "unreadable_value"}
+    assert rejected["TEXT"][1] == _daily(series["TEXT"])
+    assert resp.flatten_daily(rows.where("symbol = 'TEXT'")).count() == 2

@@ -291,7 +291,7 @@ def run_flatten_overview_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ingest_preview(spark: SparkSession, root: str) -> DataFrame:
-    return resp.preview(raw_store.flatten_batches(_responses(spark, root)))
+    return resp.preview(_responses(spark, root), raw_store.FUNCTIONS)
 
 
 def raw_paths(folder: str) -> raw_store.RawPaths:
@@ -320,13 +320,14 @@ def run_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
 def run_daily_run(spark: SparkSession, root: str) -> DataFrame:
     """Land new daily and profile responses, refresh and check every table, and return the report.
 
-    The stored report is replaced only when no error-level check fails; the
-    returned rows are the new ones either way.
+    A response that could not be typed is set aside whole, so that it stops
+    nothing else. The stored report is replaced only when no error-level check
+    fails; the returned rows are the new ones either way.
     """
     ws = new_workspace(spark, "daily_run")
     paths = raw_paths(f"{ws}/landed")
     new = _responses(spark, root).where(F.col("function").isin(resp.DAILY, resp.OVERVIEW))
-    raw_store.ingest_responses(new, paths, f"{ws}/_staging", (RAW_DAILY, RAW_OVERVIEW))
+    raw_store.ingest_responses(new, paths, f"{ws}/_staging", (RAW_DAILY, RAW_OVERVIEW), typed=True)
     raw = {name: raw_store.with_appended(stored, paths.by_table()[name])
            for name, stored in _raw_logs(spark, root).items()}
     layers = build_layers(spark, raw, table_path(root, PRICE_FACT_SNAPSHOT), ws, _now())

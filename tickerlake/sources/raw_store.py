@@ -18,7 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlake.sources import responses as resp
-from tickerlake.sources.tables import RAW_DAILY, RAW_OVERVIEW, RAW_TABLES, RAW_WEEKLY
+from tickerlake.sources.tables import RAW_DAILY, RAW_OVERVIEW, RAW_TABLES, RAW_WEEKLY, publish
+
+
+# The function whose responses feed each raw table.
+FUNCTIONS = {RAW_DAILY: resp.DAILY, RAW_WEEKLY: resp.WEEKLY, RAW_OVERVIEW: resp.OVERVIEW}
+
+
+def tell_case_apart(spark: SparkSession, names: Sequence[str]) -> None:
+    """Make the session read column names exactly if some of ``names`` differ in case only.
+
+    The setting stays on, because the returned table can only be read with it.
+    """
+    if len({n.lower() for n in names}) < len(names):
+        spark.conf.set("spark.sql.caseSensitive", "true")
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame | None:
@@ -26,6 +39,9 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.option("mergeSchema", "true").parquet(path)
     except AnalysisException as exc:
+        if exc.getCondition() == "COLUMN_ALREADY_EXISTS":
+            spark.conf.set("spark.sql.caseSensitive", "true")
+            return read_raw(spark, path)
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
@@ -61,7 +77,9 @@ def append_widen(batch: DataFrame, path: str) -> int:
     """
     spark = batch.sparkSession
     existing = read_raw(spark, path)
-    aligned = align(batch, widened_schema(existing.schema if existing is not None else None, batch))
+    columns = widened_schema(existing.schema if existing is not None else None, batch)
+    tell_case_apart(spark, [name for name, _ in columns])
+    aligned = align(batch, columns)
     obs = Observation("append")
     aligned.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(obs.get["rows"])
@@ -70,6 +88,7 @@ def append_widen(batch: DataFrame, path: str) -> int:
 def with_appended(stored: DataFrame, path: str) -> DataFrame:
     """A stored raw table together with the batches appended at ``path``, new columns last."""
     appended = read_raw(stored.sparkSession, path)
+    tell_case_apart(stored.sparkSession, list({*stored.columns, *(appended.columns if appended is not None else [])}))
     return stored if appended is None else stored.unionByName(appended, allowMissingColumns=True)
 
 
@@ -122,6 +141,7 @@ def stage_batches(batches: dict[str, DataFrame], staging: str) -> dict[str, Data
     spark = next(iter(batches.values())).sparkSession
     staged = {}
     for name, batch in batches.items():
+        tell_case_apart(spark, batch.columns)
         location = f"{staging}/{name}"
         if "trade_date" in batch.columns:
             # Each task's bars land ordered by symbol and session, as the vendor series are read.
@@ -132,7 +152,7 @@ def stage_batches(batches: dict[str, DataFrame], staging: str) -> dict[str, Data
 
 
 def ingest_responses(
-    responses: DataFrame, paths: RawPaths, staging: str, tables: Sequence[str] = RAW_TABLES
+    responses: DataFrame, paths: RawPaths, staging: str, tables: Sequence[str] = RAW_TABLES, typed: bool = False
 ) -> DataFrame:
     """Land one response batch into the raw logs; returns rows appended per table.
 
@@ -140,8 +160,12 @@ def ingest_responses(
     of the flattened batches is empty, a warning names it and nothing is appended.
     A rerun after a stop appends the batch again; staging keeps the newest
     observation of each key, so repeated rows never change staged results.
+    With ``typed``, responses that the raw logs' typing could not read are
+    rejected too. Bodies are parsed once, into the staging folder.
     """
     spark = responses.sparkSession
+    parsed = resp.reject_unreadable(responses) if typed else resp.parse_responses(responses)
+    responses = publish(parsed.withColumn("body", F.when(F.col("status") != resp.OK, F.col("body"))), f"{staging}/parsed")
     _, rejected = resp.split_responses(responses)
     keep_rejected(rejected, paths.quarantine)
     staged = stage_batches(flatten_batches(responses, tables), staging)
