@@ -59,6 +59,17 @@ def test_rerun_changes_only_load_times(spark, tmp_path):
     assert second[("AAA", "2026-01-05")][1] == L0
 
 
+def test_refreshes_over_a_snapshot_write_only_touched_dates(spark, tmp_path):
+    _target(spark, str(tmp_path / "old"))
+    snapshot, path = inc.read_fact(spark, str(tmp_path / "old")), str(tmp_path / "fact")
+    for i, load in enumerate((L1, L2)):
+        out = _closes(inc.refresh_fact(_source(spark), path, str(tmp_path / f"m{i}"), load, snapshot=snapshot))
+    assert {p.name for p in (tmp_path / "fact").glob("trade*")} == {f"trade_date=2026-01-{d}" for d in ("06", "09", "12")}
+    assert len(out) == 6 and out[("AAA", "2026-01-05")] == (Decimal("11"), L0)
+    assert out[("AAA", "2026-01-06")] == (Decimal("22"), L1) and out[("AAA", "2026-01-12")] == (Decimal("24"), L2)
+    assert out[("BBB", "2026-01-09")] == (Decimal("50"), L0)
+
+
 def test_empty_target_is_a_first_run(spark, tmp_path):
     out = inc.refresh_fact(_source(spark), str(tmp_path / "none"), str(tmp_path / "m"), L1)
     assert out.count() == 4 and out.columns == PRICE_FACT_COLUMNS

@@ -6,7 +6,9 @@ cutoff on, and rewrites only the date partitions those rows touch: each
 touched partition becomes its surviving old rows plus the batch rows. The
 merged partitions are first written to a staging folder, so the rewrite
 reads finished files rather than the folder it replaces, and a lost executor
-repeats only its own task.
+repeats only its own task. A refresh may also start from a snapshot that it
+does not own: the snapshot stays as it is, and the fact folder holds only the
+dates that refreshes have rewritten since.
 """
 
 from __future__ import annotations
@@ -45,8 +47,19 @@ def write_fact(df: DataFrame, path: str, replace_all: bool = True) -> None:
        .parquet(path))
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored fact in its column order (new columns last), or None if absent."""
+def read_fact(spark: SparkSession, path: str, snapshot: DataFrame | None = None) -> DataFrame | None:
+    """The stored fact in its column order (new columns last), or None if absent.
+
+    With a ``snapshot``, dates that ``path`` lacks come from there.
+    """
+    if snapshot is not None:
+        rewritten = read_fact(spark, path)
+        if rewritten is None:
+            return snapshot
+        # At most the calendar's dates; as literals they prune both scans.
+        dates = [r[0] for r in rewritten.select("trade_date").distinct().collect()]
+        untouched = snapshot.where(F.coalesce(~F.col("trade_date").isin(dates), F.lit(True)))
+        return rewritten.unionByName(untouched, allowMissingColumns=True)
     try:
         df = spark.read.option("mergeSchema", "true").parquet(path)
     except AnalysisException as exc:
@@ -97,15 +110,16 @@ def merged_fact(target: DataFrame | None, staged: DataFrame, loaded_at=None,
 
 
 def refresh_fact(staged: DataFrame, path: str, staging: str, loaded_at=None,
-                 lookback_days: int = LOOKBACK_DAYS, extra_columns: dict | None = None) -> DataFrame:
-    """Merge the look-back tail of ``staged`` into the stored fact at ``path``.
+                 lookback_days: int = LOOKBACK_DAYS, extra_columns: dict | None = None,
+                 snapshot: DataFrame | None = None) -> DataFrame:
+    """Merge the look-back tail of ``staged`` into the stored fact at ``path``, which may build on a ``snapshot``.
 
     ``extra_columns`` (name to column) are added to the batch; the stored
     schema widens to carry them and older rows read NULL there.
     Returns the stored fact after the merge.
     """
     spark = staged.sparkSession
-    target = read_fact(spark, path)
+    target = read_fact(spark, path, snapshot)
     cutoff = cutoff_date(target, lookback_days)
     batch = price_fact(tail(staged, cutoff), loaded_at)
     for name, column in (extra_columns or {}).items():
@@ -120,7 +134,7 @@ def refresh_fact(staged: DataFrame, path: str, staging: str, loaded_at=None,
     old = target.where(F.col("trade_date") >= F.lit(cutoff)).join(touched, "trade_date", "left_semi")
     merged = merge_rows(old, batch)
     write_fact(publish(merged, f"{staging}/merged"), path, replace_all=False)
-    return read_fact(spark, path)
+    return read_fact(spark, path, snapshot)
 
 
 # --- replaying a daily schedule ------------------------------------------------------

@@ -43,24 +43,21 @@ class LayerTables:
     as_of: object = None
 
 
-def build_layers(spark: SparkSession, raw: dict[str, DataFrame], snapshot_path: str | None, workspace: str,
+def build_layers(spark: SparkSession, raw: dict[str, DataFrame], snapshot: DataFrame | None, workspace: str,
                  loaded_at=None, fact_path: str | None = None) -> LayerTables:
     """Stage, measure and publish every layer into ``workspace``.
 
-    The price fact is refreshed incrementally in ``fact_path``; when that is
-    not given, a fact folder in the workspace is seeded from
-    ``snapshot_path`` (or built from scratch when there is no snapshot).
+    The price fact is refreshed incrementally in ``fact_path``, by default a
+    folder of the workspace. It builds on ``snapshot``, which is not copied, or
+    starts from scratch when there is none.
     """
     staged = publish(stage_prices(raw[RAW_DAILY]), f"{workspace}/stg_daily_prices")
     companies = publish(stage_companies(raw[RAW_OVERVIEW]), f"{workspace}/stg_companies")
     returns = publish(daily_returns(staged), f"{workspace}/int_daily_returns")
     rolling = publish(rolling_metrics(returns), f"{workspace}/int_rolling_windows")
     dimension = publish(company_dimension(companies, loaded_at), f"{workspace}/dim_companies")
-    if fact_path is None:
-        fact_path = f"{workspace}/fct_daily_prices"
-        if snapshot_path is not None:
-            inc.write_fact(spark.read.parquet(snapshot_path), fact_path)
-    fact = inc.refresh_fact(staged, fact_path, f"{workspace}/_merge", loaded_at)
+    fact_path = fact_path or f"{workspace}/{PRICE_FACT_MODEL}"
+    fact = inc.refresh_fact(staged, fact_path, f"{workspace}/_merge", loaded_at, snapshot=snapshot)
     performance = publish(performance_fact(rolling, loaded_at), f"{workspace}/fct_ticker_performance_daily")
     return LayerTables(spark, workspace, raw, staged, companies, returns, rolling, dimension, fact, performance)
 

@@ -116,42 +116,32 @@ def run_price_fact_build(spark: SparkSession, root: str, loaded_at=None) -> Data
 
 # --- incremental fact ---------------------------------------------------------------------
 
-def _seed_fact(spark: SparkSession, root: str, ws: str) -> str:
-    """Copy the stored fact snapshot into a writable fact folder, partitioned by date."""
-    path = f"{ws}/fct_daily_prices"
-    inc.write_fact(_raw(spark, root, PRICE_FACT_SNAPSHOT), path)
-    return path
-
-
-def _recent_prices(spark: SparkSession, root: str, fact_path: str) -> DataFrame:
-    """Staged prices that a refresh of the stored fact looks back to."""
-    cutoff = inc.cutoff_date(inc.read_fact(spark, fact_path))
-    return stage_prices(inc.recent(_raw(spark, root, RAW_DAILY), cutoff))
+def _refresh_snapshot(spark: SparkSession, root: str, ws: str, loads: list, new_columns: dict | None = None) -> DataFrame:
+    """The stored snapshot after one refresh per load time; only the dates that change are written."""
+    snapshot, path, fact = _raw(spark, root, PRICE_FACT_SNAPSHOT), f"{ws}/{PRICE_FACT_MODEL}", None
+    for i, loaded_at in enumerate(loads):
+        cutoff = inc.cutoff_date(snapshot if fact is None else fact)
+        recent = stage_prices(inc.recent(_raw(spark, root, RAW_DAILY), cutoff))
+        fact = inc.refresh_fact(recent, path, f"{ws}/_merge{i}", loaded_at, extra_columns=new_columns, snapshot=snapshot)
+    return fact
 
 
 def run_price_fact_incremental(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
-    ws = new_workspace(spark, "price_fact_incremental")
-    path = _seed_fact(spark, root, ws)
-    return inc.refresh_fact(_recent_prices(spark, root, path), path, f"{ws}/_merge", loaded_at or _now())
+    return _refresh_snapshot(spark, root, new_workspace(spark, "price_fact_incremental"), [loaded_at or _now()])
 
 
 def run_fact_schema_evolution(spark: SparkSession, root: str, loaded_at=None,
                               new_columns: dict | None = None) -> DataFrame:
     """Incremental refresh whose batch carries columns the fact lacks."""
     ws = new_workspace(spark, "fact_schema_evolution")
-    path = _seed_fact(spark, root, ws)
-    return inc.refresh_fact(_recent_prices(spark, root, path), path, f"{ws}/_merge", loaded_at or _now(),
-                            extra_columns=new_columns)
+    return _refresh_snapshot(spark, root, ws, [loaded_at or _now()], new_columns)
 
 
 def run_price_fact_rerun(spark: SparkSession, root: str, first_load=None, second_load=None) -> DataFrame:
     """The incremental refresh twice on the same inputs, as after a restart."""
     second_load = second_load or _now()
     first_load = first_load or second_load - dt.timedelta(minutes=1)
-    ws = new_workspace(spark, "price_fact_rerun")
-    path = _seed_fact(spark, root, ws)
-    inc.refresh_fact(_recent_prices(spark, root, path), path, f"{ws}/_merge1", first_load)
-    return inc.refresh_fact(_recent_prices(spark, root, path), path, f"{ws}/_merge2", second_load)
+    return _refresh_snapshot(spark, root, new_workspace(spark, "price_fact_rerun"), [first_load, second_load])
 
 
 def run_price_fact_replay(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +231,7 @@ def _layers(spark: SparkSession, root: str, name: str) -> LayerTables:
     return build_layers(
         spark,
         raw=_raw_logs(spark, root),
-        snapshot_path=table_path(root, PRICE_FACT_SNAPSHOT),
+        snapshot=_raw(spark, root, PRICE_FACT_SNAPSHOT),
         workspace=ws,
         loaded_at=_now(),
     )
@@ -330,7 +320,7 @@ def run_daily_run(spark: SparkSession, root: str) -> DataFrame:
     raw_store.ingest_responses(new, paths, f"{ws}/_staging", (RAW_DAILY, RAW_OVERVIEW), typed=True)
     raw = {name: raw_store.with_appended(stored, paths.by_table()[name])
            for name, stored in _raw_logs(spark, root).items()}
-    layers = build_layers(spark, raw, table_path(root, PRICE_FACT_SNAPSHOT), ws, _now())
+    layers = build_layers(spark, raw, _raw(spark, root, PRICE_FACT_SNAPSHOT), ws, _now())
     gated_build(layers)
     return report_to_check(layers)
 
