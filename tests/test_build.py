@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -49,6 +50,23 @@ def test_orphan_blocks_the_report(spark, tmp_path):
     assert not (tmp_path / "ws" / "rpt_ticker_dashboard").exists()
 
 
+def test_report_counts_faults_across_tables(spark, tmp_path):
+    """A clean build whose facts then get a repeated session, another close, a future session and an unknown ticker."""
+    t = build_layers(spark, _raw(spark, False), None, str(tmp_path / "ws"), dt.datetime(2026, 6, 1))
+    one = t.price_fact.orderBy("trade_date").limit(1)
+    future = one.withColumns({"trade_date": F.lit(dt.date(2999, 1, 1)), "daily_price_key": F.lit("x")})
+    stranger = one.withColumns({"ticker": F.lit("ZZZ"), "daily_price_key": F.lit("y")})
+    performance = t.performance.withColumn(
+        "close_price", F.when(F.col("trade_date") == "2026-01-05", F.lit(1).cast("decimal(28,9)")).otherwise(F.col("close_price")))
+    spoiled = dataclasses.replace(t, price_fact=t.price_fact.union(one).union(future).union(stranger), performance=performance)
+    found = {(r.model, r.check_name): r.failures for r in check_report(spoiled).collect() if r.status == "error"}
+    assert found == {
+        ("fct_daily_prices", "unique_daily_price_key"): 2, ("fct_daily_prices", "unique_ticker_trade_date"): 2,
+        ("fct_daily_prices", "relationship_dim_companies"): 1, ("fct_daily_prices", "not_future"): 1,
+        ("tests", "marts_agree_on_close_price"): 1, ("tests", "no_future_trade_dates"): 1,
+        ("fct_ticker_performance_daily", "close_in_range"): 1}
+
+
 def test_daily_run_reports_landed_sessions(spark, data_dir):
     """The report equals one over the raw logs joined with the new bars and profiles, built without storing anything."""
     root = f"{data_dir}/sf0.001"

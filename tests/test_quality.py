@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.factories import EXTRACT, raw_rows, series
 from tickerlake.operators import quality as q
@@ -88,3 +92,49 @@ def test_freshness_grades(spark):
     assert got == {"raw_daily_prices": "pass", "raw_weekly_prices": "warn", "raw_company_overview": "error"}
     empty = {"raw_daily_prices": spark.createDataFrame([], "_extracted_at timestamp")}
     assert q.source_freshness(empty, now).first().status == "error"
+
+
+@pytest.fixture(scope="module")
+def rolling(spark):
+    """Sixty sound sessions of one ticker, stored so that a test can spoil single ones."""
+    return rolling_metrics(daily_returns(stage_prices(series(spark, "AAA", range(1, 61))))).cache()
+
+
+def spoiled(df, index, **columns):
+    """``df`` with other values in the session with this index."""
+    return df.withColumns({
+        name: F.when(F.col("session_index") == index, F.lit(value).cast(df.schema[name].dataType)).otherwise(F.col(name))
+        for name, value in columns.items()})
+
+
+@pytest.mark.parametrize("check, index, column, value, name", [
+    (q.check_warmup_nulls, 29, "close_ma_30_session", 5, "ma_30_warmup"),
+    (q.check_warmup_nulls, 49, "close_ma_50_session", 5, "ma_50_warmup"),
+    (q.check_ma_within_bounds, 40, "close_ma_30_session", 0.5, None),
+    (q.check_ma_within_bounds, 40, "close_ma_30_session", 60.5, None),
+    (q.check_volatility_after_warmup, 31, "volatility_30_session_annualized", None, None),
+    (q.check_volatility_range, 40, "volatility_30_session_annualized", -0.1, "volatility_non_negative"),
+    (q.check_performance_flags, 55, "golden_cross_flag", False, "flag_matches_averages"),
+    (q.check_performance_flags, 45, "golden_cross_flag", True, "flag_null_without_ma50"),
+])
+def test_each_metric_check_finds_its_spoiled_session(rolling, check, index, column, value, name):
+    day = rolling.where(F.col("session_index") == index).first().trade_date
+    before = {tuple(r) for r in check(rolling).collect()}
+    (found,) = [r for r in check(spoiled(rolling, index, **{column: value})).collect() if tuple(r) not in before]
+    assert found.trade_date == day and (name is None or found.check_name == name)
+
+
+def test_facts_that_disagree_and_future_sessions_are_found(rolling):
+    fact = price_fact(rolling, EXTRACT)
+    changed = spoiled(rolling, 7, close_price=99)
+    (differs,) = q.check_marts_close_agree(fact, changed).collect()
+    assert (differs.close_from_daily_prices, differs.close_from_performance) == (7, 99)
+    future = spoiled(rolling, 60, trade_date=dt.date(2999, 1, 1))
+    facts = {"fct_daily_prices": fact, "fct_ticker_performance_daily": future}
+    assert [tuple(r) for r in q.check_future_dates(facts, "2030-01-01").collect()] == [
+        ("AAA", dt.date(2999, 1, 1), "fct_ticker_performance_daily")]
+
+
+def test_merge_key_is_the_hash_of_ticker_and_date(rolling):
+    key = price_fact(rolling, EXTRACT).where("trade_date = '2026-01-02'").first().daily_price_key
+    assert key == hashlib.md5(b"AAA-2026-01-02").hexdigest() == "24f03e98421d28c6736a760e610b056e"

@@ -36,11 +36,15 @@ FRESHNESS = {
 
 @dataclass(frozen=True)
 class Check:
-    """One declared row-level check: rows where ``failed`` is true violate it."""
+    """One declared row-level check: rows where ``failed`` is true violate it.
+
+    A summary lists it under ``model``, by default the checked table.
+    """
 
     name: str
     failed: Column
     severity: str = ERROR
+    model: str | None = None
 
 
 def fails(predicate: Column) -> Column:
@@ -136,9 +140,13 @@ def check_returns(returns: DataFrame) -> DataFrame:
     return violations(returns, ["ticker", "trade_date"], return_checks(), extra=["daily_return"])
 
 
+def long_gap(max_days: int = 5) -> Column:
+    return F.col("days_since_prev_session") > max_days
+
+
 def check_session_gaps(returns: DataFrame, max_days: int = 5) -> DataFrame:
     """Consecutive sessions more than ``max_days`` calendar days apart (a warning)."""
-    return returns.where(F.col("days_since_prev_session") > max_days).select(
+    return returns.where(long_gap(max_days)).select(
         "ticker", "trade_date", "days_since_prev_session"
     )
 
@@ -181,10 +189,12 @@ def check_warmup_nulls(rolling: DataFrame) -> DataFrame:
     return out.select("ticker", "trade_date", "session_index", "check_name")
 
 
+def volatility_missing(warmup: int = 31) -> Column:
+    return (F.col("session_index") >= warmup) & F.col("volatility_30_session_annualized").isNull()
+
+
 def check_volatility_after_warmup(rolling: DataFrame, warmup: int = 31) -> DataFrame:
-    return rolling.where(
-        (F.col("session_index") >= warmup) & F.col("volatility_30_session_annualized").isNull()
-    ).select("ticker", "trade_date", "session_index")
+    return rolling.where(volatility_missing(warmup)).select("ticker", "trade_date", "session_index")
 
 
 # --- facts, dimension and report -------------------------------------------------
@@ -321,40 +331,78 @@ def source_freshness(named_raw: dict[str, DataFrame], as_of: datetime | str | Co
 
 # --- summary report ---------------------------------------------------------------
 
+def _counted(counts: DataFrame, found: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Summary rows from a row of counts; ``found`` names model, check, severity and column."""
+    stack = F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),
+                 F.coalesce(F.col(column), F.lit(0)).cast("bigint").alias("failures"))
+        for model, name, severity, column in found
+    ])
+    return counts.select(F.inline(stack))
+
+
 def fold_checks(model: str, df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Failure count of every check of one table from a single aggregate."""
     counts = df.agg(*[F.count_if(c.failed).alias(f"c{i}") for i, c in enumerate(checks)])
-    stack = F.array(*[
-        F.struct(F.lit(c.name).alias("check_name"), F.lit(c.severity).alias("severity"),
-                 F.col(f"c{i}").alias("failures"))
-        for i, c in enumerate(checks)
-    ])
-    return counts.select(F.inline(stack)).select(F.lit(model).alias("model"), "check_name", "severity", "failures")
+    return _counted(counts, [(c.model or model, c.name, c.severity, f"c{i}") for i, c in enumerate(checks)])
 
 
-def duplicate_key_count(model: str, name: str, df: DataFrame, keys: Sequence[str],
-                        severity: str = ERROR) -> DataFrame:
+def duplicate_key_count(model: str, name: str, df: DataFrame, keys: Sequence[str], extra: Sequence[Check] = ()) -> DataFrame:
     """Summary row of a uniqueness check: rows whose non-NULL key occurs more than once.
 
     One grouped count per key (partially aggregated before the shuffle),
-    summed over the repeated keys; the table is scanned once.
+    summed over the repeated keys. ``extra`` row checks are counted on the way,
+    so the table is scanned once.
     """
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
-    per_key = df.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.where("_n > 1").agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),
-        "failures",
-    )
+    counts = [F.count_if(c.failed).alias(f"c{i}") for i, c in enumerate(extra)]
+    per_key = df.groupBy(*keys).agg(F.count_if(present).alias("_n"), *counts)
+    total = per_key.agg(F.sum(F.when(F.col("_n") > 1, F.col("_n"))).alias("_n"),
+                        *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(extra))])
+    return _counted(total, [(model, name, ERROR, "_n"), *((c.model or model, c.name, c.severity, f"c{i}") for i, c in enumerate(extra))])
 
 
-def count_rows(model: str, name: str, rows: DataFrame, severity: str = ERROR) -> DataFrame:
-    """Summary row of a check that is itself a query of offending rows."""
-    return rows.agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),
-        "failures",
-    )
+def fact_summary(price_model: str, price_fact: DataFrame, performance_model: str, performance: DataFrame,
+                 dimension: DataFrame) -> DataFrame:
+    """Summary rows of all checks on keys and between tables, from one scan of each fact.
+
+    Covers unique keys, tickers without a company, and sessions whose closes
+    differ between the facts. Everything is dealt out by ticker once, where a
+    ticker has one row per session.
+    """
+    def rows(source: int, *columns: str) -> Column:
+        names = ("key", "trade_date", "close_price")
+        given = [F.col(c) if c else F.lit(None) for c in columns]
+        kinds = ("string", "date", "decimal(28,9)")
+        return F.struct(F.lit(source).alias("source"), *[c.cast(t).alias(n) for c, t, n in zip(given, kinds, names)])
+
+    session = ("ticker", "trade_date", "close_price")
+    both = price_fact.select(F.inline(F.array(rows(0, *session), rows(2, "daily_price_key", "", "")))).union(
+        performance.select(F.inline(F.array(rows(1, *session))))).where("key is not null").repartition("key")
+    counts = [F.count_if(F.col("source") == i).alias(f"n{i}") for i in range(3)]
+    priced = F.col("close_price").isNotNull()
+    per_close = both.groupBy("key", "trade_date", "close_price").agg(*counts)
+    per_session = per_close.groupBy("key", "trade_date").agg(
+        *[F.sum(f"n{i}").alias(f"n{i}") for i in range(3)],
+        (F.sum(F.when(priced, F.col("n0"))) * F.sum(F.when(priced, F.col("n1")))
+         - F.sum(F.when(priced, F.col("n0") * F.col("n1")))).alias("differ"))
+    dated = F.col("trade_date").isNotNull()
+    per_ticker = per_session.groupBy("key").agg(
+        F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum(F.when(dated, F.col("differ"))).alias("differ"),
+        *[F.sum(F.when((F.col(f"n{i}") > 1) & (dated if i < 2 else ~dated), F.col(f"n{i}"))).alias(f"twice{i}") for i in range(3)])
+    known = dimension.select(F.col("ticker").alias("key"), F.lit(True).alias("known")).distinct()
+    total = per_ticker.join(known, "key", "left").agg(
+        F.sum("differ").alias("differ"), *[F.sum(f"twice{i}").alias(f"twice{i}") for i in range(3)],
+        *[F.count_if(F.col("known").isNull() & (F.col(f"n{i}") > 0)).alias(f"orphans{i}") for i in (0, 1)])
+    return _counted(total, [
+        (price_model, "unique_daily_price_key", ERROR, "twice2"), (price_model, "unique_ticker_trade_date", ERROR, "twice0"),
+        (price_model, "relationship_dim_companies", ERROR, "orphans0"),
+        (performance_model, "unique_ticker_trade_date", ERROR, "twice1"),
+        (performance_model, "relationship_dim_companies", ERROR, "orphans1"),
+        ("tests", "marts_agree_on_close_price", ERROR, "differ"),
+    ])
 
 
 def graded(summary: DataFrame) -> DataFrame:

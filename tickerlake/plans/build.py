@@ -2,15 +2,15 @@
 
 Every layer is written once to the run's folder and read back, so the checks
 scan stored tables instead of recomputing the windows, and a lost executor
-repeats only the step it was in. The check report folds the row-level checks
-of each table into one aggregate over that table.
+repeats only the step it was in. The check report reads each stored table
+twice at most: once for its rows and once for its keys.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import incremental as inc
@@ -24,6 +24,7 @@ PRICE_FACT_MODEL = "fct_daily_prices"
 PERFORMANCE_MODEL = "fct_ticker_performance_daily"
 # The report as it is checked; only a passed report is published under its own name.
 UNCHECKED_REPORT = "_report_to_check"
+FUTURE = "no_future_trade_dates"
 
 
 @dataclass
@@ -40,6 +41,7 @@ class LayerTables:
     dimension: DataFrame
     price_fact: DataFrame
     performance: DataFrame
+    close_range: tuple
     as_of: object = None
 
 
@@ -51,7 +53,10 @@ def build_layers(spark: SparkSession, raw: dict[str, DataFrame], snapshot: DataF
     folder of the workspace. It builds on ``snapshot``, which is not copied, or
     starts from scratch when there is none.
     """
-    staged = publish(stage_prices(raw[RAW_DAILY]), f"{workspace}/stg_daily_prices")
+    closes = Observation("closes")
+    staged = publish(
+        stage_prices(raw[RAW_DAILY]).observe(closes, F.min("close_price").alias("low"), F.max("close_price").alias("high")),
+        f"{workspace}/stg_daily_prices")
     companies = publish(stage_companies(raw[RAW_OVERVIEW]), f"{workspace}/stg_companies")
     returns = publish(daily_returns(staged), f"{workspace}/int_daily_returns")
     rolling = publish(rolling_metrics(returns), f"{workspace}/int_rolling_windows")
@@ -59,7 +64,8 @@ def build_layers(spark: SparkSession, raw: dict[str, DataFrame], snapshot: DataF
     fact_path = fact_path or f"{workspace}/{PRICE_FACT_MODEL}"
     fact = inc.refresh_fact(staged, fact_path, f"{workspace}/_merge", loaded_at, snapshot=snapshot)
     performance = publish(performance_fact(rolling, loaded_at), f"{workspace}/fct_ticker_performance_daily")
-    return LayerTables(spark, workspace, raw, staged, companies, returns, rolling, dimension, fact, performance)
+    return LayerTables(spark, workspace, raw, staged, companies, returns, rolling, dimension, fact, performance,
+                       (closes.get["low"], closes.get["high"]))
 
 
 def _summaries(t: LayerTables) -> list[DataFrame]:
@@ -79,21 +85,22 @@ def _summaries(t: LayerTables) -> list[DataFrame]:
     out.append(q.duplicate_key_count("stg_companies", "unique_ticker", t.staged_companies, ["ticker"]))
 
     returns_checks = [q.not_null(c) for c in [*keys, *price_cols, "volume", "_extracted_at"]] + q.return_checks()
+    returns_checks.append(q.Check("no_long_session_gaps", q.long_gap(), q.WARN, "tests"))
     out.append(q.fold_checks("int_daily_returns", t.returns, returns_checks))
     out.append(q.duplicate_key_count("int_daily_returns", "unique_ticker_trade_date", t.returns, keys))
 
     rolling_checks = ([q.not_null(c) for c in [*keys, *price_cols, "volume", "_extracted_at", "session_index"]]
                       + q.volatility_checks() + q.warmup_checks())
+    rolling_checks.append(q.Check("volatility_present_after_warmup", q.volatility_missing(), model="tests"))
     out.append(q.fold_checks("int_rolling_windows", t.rolling, rolling_checks))
-    out.append(q.duplicate_key_count("int_rolling_windows", "unique_ticker_trade_date", t.rolling, keys))
-    out.append(q.count_rows("int_rolling_windows", "ma_30_within_close_bounds",
-                            q.check_ma_within_bounds(t.rolling)))
+    average, (lowest, highest) = F.col("close_ma_30_session"), t.close_range
+    outside = q.Check("ma_30_within_close_bounds", (average < F.lit(lowest)) | (average > F.lit(highest)))
+    out.append(q.duplicate_key_count("int_rolling_windows", "unique_ticker_trade_date", t.rolling, keys, [outside]))
 
-    out.append(q.fold_checks(PRICE_FACT_MODEL, t.price_fact, q.price_fact_checks(q.as_of_date(t.as_of))))
-    out.append(q.duplicate_key_count(PRICE_FACT_MODEL, "unique_daily_price_key", t.price_fact, ["daily_price_key"]))
-    out.append(q.duplicate_key_count(PRICE_FACT_MODEL, "unique_ticker_trade_date", t.price_fact, keys))
-    out.append(q.count_rows(PRICE_FACT_MODEL, "relationship_dim_companies",
-                            q.check_orphan_tickers({PRICE_FACT_MODEL: t.price_fact}, t.dimension)))
+    future = F.col("trade_date") > q.as_of_date(t.as_of)
+    out.append(q.fold_checks(PRICE_FACT_MODEL, t.price_fact, [
+        *q.price_fact_checks(q.as_of_date(t.as_of)), q.Check(FUTURE, future, model="tests")]))
+    out.append(q.fact_summary(PRICE_FACT_MODEL, t.price_fact, PERFORMANCE_MODEL, t.performance, t.dimension))
 
     dim_checks = [q.not_null(c) for c in ["ticker", "company_name", "sector", "exchange", "currency", "market_cap",
                                           "_extracted_at", "_loaded_at"]]
@@ -103,24 +110,11 @@ def _summaries(t: LayerTables) -> list[DataFrame]:
 
     perf_checks = ([q.not_null(c) for c in [*keys, *price_cols, "volume", "_extracted_at", "_loaded_at"]]
                    + q.performance_checks() + [c for c in q.volatility_checks() if c.severity == q.ERROR])
-    out.append(q.fold_checks(PERFORMANCE_MODEL, t.performance, perf_checks))
-    out.append(q.duplicate_key_count(PERFORMANCE_MODEL, "unique_ticker_trade_date", t.performance, keys))
-    out.append(q.count_rows(PERFORMANCE_MODEL, "relationship_dim_companies",
-                            q.check_orphan_tickers({PERFORMANCE_MODEL: t.performance}, t.dimension)))
+    out.append(q.fold_checks(PERFORMANCE_MODEL, t.performance, [*perf_checks, q.Check(FUTURE, future, model="tests")]))
 
     report = publish(ticker_report(t.performance, t.dimension), f"{t.workspace}/{UNCHECKED_REPORT}")
     out.append(q.fold_checks("rpt_ticker_dashboard", report, q.report_checks()))
     out.append(q.duplicate_key_count("rpt_ticker_dashboard", "unique_ticker_trade_date", report, keys))
-
-    out.append(q.count_rows("tests", "marts_agree_on_close_price",
-                            q.check_marts_close_agree(t.price_fact, t.performance)))
-    out.append(q.count_rows("tests", "no_future_trade_dates",
-                            q.check_future_dates({PRICE_FACT_MODEL: t.price_fact, PERFORMANCE_MODEL: t.performance},
-                                                 t.as_of)))
-    out.append(q.count_rows("tests", "volatility_present_after_warmup",
-                            q.check_volatility_after_warmup(t.rolling)))
-    out.append(q.count_rows("tests", "no_long_session_gaps", q.check_session_gaps(t.returns),
-                            q.WARN))
     return out
 
 
@@ -130,8 +124,9 @@ def check_report(t: LayerTables) -> DataFrame:
     summary = parts[0]
     for p in parts[1:]:
         summary = summary.unionByName(p)
-    graded = q.graded(summary.withColumn("failures", F.col("failures").cast("bigint")))
-    return publish(graded, f"{t.workspace}/check_report")
+    # A check that spans tables has a part from each.
+    whole = summary.groupBy("model", "check_name", "severity").agg(F.sum("failures").alias("failures"))
+    return publish(q.graded(whole), f"{t.workspace}/check_report")
 
 
 def report_to_check(t: LayerTables) -> DataFrame:
