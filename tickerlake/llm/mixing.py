@@ -3,8 +3,9 @@
 Documents may belong to several sources. Those with the same sources form one
 pattern, and only the sizes of patterns reach the driver. A flow routes each
 pattern's words to its sources' targets, where a second and third use of the
-same words costs ever more. Documents are then chosen in a seeded order until
-each pattern gives what the flow takes from it.
+same words costs ever more. Documents are then taken in a seeded order up to
+what the flow takes from each pattern. A few documents of every size are kept
+back; of these, a set is chosen whose sizes add up to what is still missing.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tickerlake.sources.tables import publish
 
 MAX_USES = 3
 ORDER_BITS = 14
+# Documents kept back of each pattern and size (up to the next power of two).
+KEPT_BACK = 8
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -41,6 +44,30 @@ def balanced_targets(sizes: dict, weights: dict, most: int = MAX_USES) -> dict:
 def least_cost_flow(sizes: dict[tuple, int], targets: dict, uses: int = MAX_USES) -> dict[tuple, int]:
     """Words to take from each pattern of sources so that the targets are met.
 
+    Sources that share no documents, not even through others, are solved apart.
+    """
+    group = {s: s for pattern in sizes for s in pattern}
+
+    def first(source):
+        while group[source] != source:
+            group[source] = source = group[group[source]]
+        return source
+
+    for pattern in sizes:
+        for source in pattern[1:]:
+            group[first(source)] = first(pattern[0])
+    parts: dict = {}
+    for pattern, size in sizes.items():
+        parts.setdefault(first(pattern[0]), {})[pattern] = size
+    taken = {}
+    for part in parts.values():
+        taken |= _linked_flow(part, {s: targets[s] for pattern in part for s in pattern}, uses)
+    return taken
+
+
+def _linked_flow(sizes: dict[tuple, int], targets: dict, uses: int) -> dict[tuple, int]:
+    """The flow for sources that are linked by their documents.
+
     The n-th use of a pattern's words costs n squared a word. Flow is sent
     along the cheapest path that is left until every target is met or no path
     is left, so the total cost is the least for what is sent.
@@ -100,7 +127,10 @@ def measured(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def plan_mix(rows: DataFrame, weights: Callable[[list], dict], uses: int = MAX_USES) -> DataFrame:
-    """One row per pattern: its use of every document, and where the order ends for one more use."""
+    """One row per pattern: its use of every document, and which documents are used once more.
+
+    These are all up to an end in the seeded order, except the ones kept back, and the chosen ones of those.
+    """
     spark = rows.sparkSession
     summed = {tuple(json.loads(r[0])): r for r in rows.groupBy("pattern").agg(F.sum("size")).collect()}
     sizes = {p: r[1] for p, r in summed.items()}
@@ -109,16 +139,58 @@ def plan_mix(rows: DataFrame, weights: Callable[[list], dict], uses: int = MAX_U
     own = {s: sum(n / len(pattern) for pattern, n in sizes.items() if s in pattern) for s in sources}
     targets = balanced_targets(own, weights(sources), uses)
     taken = least_cost_flow(sizes, targets, uses)
-    plan = spark.createDataFrame(
-        [(summed[p][0], held[p[0]], float(targets[p[0]]), *divmod(taken[p], n or 1)) for p, n in sizes.items()],
-        "pattern string, source_size bigint, target double, copies bigint, wanted bigint")
-    # The plan and its ends have one row per pattern, and patterns were collected above.
-    folder = new_workspace(spark, "mixing")
-    # Each step builds on the one before, so its few rows are stored.
-    for step in (_last_slots, _last_places, _closing_places):
-        found = step(rows.join(F.broadcast(plan), "pattern"))
-        plan = publish(plan.join(F.broadcast(found), "pattern", "left"), f"{folder}/{step.__name__.strip('_')}")
-    return plan
+    plan = {summed[p][0]: (held[p[0]], float(targets[p[0]]), *divmod(taken[p], n or 1)) for p, n in sizes.items()}
+    # Everything from here on has a few rows per pattern, and patterns were collected above.
+    spare = _kept_back(rows)
+    kept = {r.pattern: dict(map(tuple, r.places)) for r in spare.groupBy("pattern").agg(
+        F.collect_list(F.struct("place", "words")).alias("places")).collect()}
+    spare_words = {p: sum(places.values()) for p, places in kept.items()}
+    wanted = spark.createDataFrame(
+        [(p, [*kept.get(p, {})], max(0, w - spare_words.get(p, 0) // 2)) for p, (_, _, _, w) in plan.items()],
+        "pattern string, spare array<bigint>, wanted bigint")
+    slots = _last_slots(_others(rows, wanted))
+    # Stored, because the step that builds on it reads its few rows again.
+    slots = publish(slots, f"{new_workspace(spark, 'mixing')}/last-slots")
+    ends = {r.pattern: r for r in slots.join(_last_places(_others(rows, wanted.join(slots, "pattern"))), "pattern", "left").collect()}
+    found = []
+    for pattern, (source_size, target, copies, words) in plan.items():
+        end, places = ends.get(pattern), kept.get(pattern, {})
+        # Without an end, all documents that are not kept back are taken.
+        got = sizes[tuple(json.loads(pattern))] - spare_words.get(pattern, 0) if end is None else end.upto or end.before
+        found.append((pattern, source_size, target, copies, [*places], _filling(places, words - got),
+                      end and end.last_slot, end and end.last_place))
+    return spark.createDataFrame(
+        found, "pattern string, source_size bigint, target double, copies bigint, spare array<bigint>, chosen array<bigint>, "
+        "last_slot bigint, last_place bigint")
+
+
+def _kept_back(rows: DataFrame) -> DataFrame:
+    """Places of a few documents of every size and pattern, with their words; rows that share a place count together."""
+    sized = rows.where("size > 0").withColumn("bits", F.floor(F.log2("size")))
+    number = F.row_number().over(Window.partitionBy("pattern", "bits").orderBy(F.xxhash64("place"), "place"))
+    few = sized.withColumn("number", number).where(F.col("number") <= KEPT_BACK).select("pattern", "place").distinct()
+    return rows.join(F.broadcast(few), ["pattern", "place"]).groupBy("pattern", "place").agg(F.sum("size").alias("words"))
+
+
+def _others(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(plan), "pattern").where(~F.array_contains("spare", F.col("place")))
+
+
+def _filling(places: dict[int, int], missing: int) -> list[int]:
+    """Places whose words add up to ``missing`` as nearly as possible."""
+    # Bit n of a number tells whether the places up to there can add up to n.
+    order, reached = [(p, n) for p, n in sorted(places.items()) if n < 2 * missing], [1]
+    for _, words in order:
+        reached.append((reached[-1] | reached[-1] << words) & ((2 << 2 * max(missing, 0)) - 1))
+    below = (reached[-1] & ((2 << max(missing, 0)) - 1)).bit_length() - 1
+    above = reached[-1] >> max(missing, 0)
+    above = missing + (above & -above).bit_length() - 1 if above else None
+    total, chosen = below if above is None or missing - below <= above - missing else above, []
+    for (place, words), before in zip(reversed(order), reversed(reached[:-1])):
+        if not before >> total & 1:
+            chosen.append(place)
+            total -= words
+    return chosen
 
 
 def _last_slots(planned: DataFrame) -> DataFrame:
@@ -133,31 +205,19 @@ def _last_slots(planned: DataFrame) -> DataFrame:
 
 
 def _last_places(planned: DataFrame) -> DataFrame:
-    """Per pattern, the last place in the last slot that still fits, and the words missing after it.
+    """Per pattern, the last place in the last slot that still fits, and the words taken up to there.
 
     Only the last slot, a small part of a pattern, has to be put in order.
     """
     upto = F.col("before") + F.sum("size").over(Window.partitionBy("pattern").orderBy("place"))
-    edge = planned.where("slot = last_slot and size > 0").withColumn("upto", upto)
-    fits = F.col("upto") <= F.col("wanted")
-    return edge.groupBy("pattern").agg(
-        F.max(F.when(fits, F.col("place"))).alias("last_place"),
-        (F.max("wanted") - F.coalesce(F.max(F.when(fits, F.col("upto"))), F.max("before"))).alias("missing"))
-
-
-def _closing_places(planned: DataFrame) -> DataFrame:
-    """Per pattern, the place of the later document that best fills the missing words."""
-    later = "slot > last_slot or slot = last_slot and (last_place is null or place > last_place)"
-    return (
-        planned.where(later).where("size > 0 and size < 2 * missing").groupBy("pattern")
-        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "place")).alias("best"))
-        .select("pattern", F.col("best.place").alias("closing_place"))
-    )
+    edge = planned.where("slot = last_slot and size > 0").withColumn("upto", upto).where("upto <= wanted")
+    return edge.groupBy("pattern").agg(F.max("place").alias("last_place"), F.max("upto").alias("upto"))
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    once_more = F.expr("slot < last_slot or slot = last_slot and place <= last_place or place = closing_place")
-    copies = F.when(F.col("size") > 0, F.col("copies") + F.coalesce(once_more, F.lit(False)).cast("bigint")).otherwise(0)
+    in_order = F.expr("last_slot is null or slot < last_slot or slot = last_slot and place <= coalesce(last_place, place - 1)")
+    once_more = F.when(F.array_contains("spare", F.col("place")), F.array_contains("chosen", F.col("place"))).otherwise(in_order)
+    copies = F.when(F.col("size") > 0, F.col("copies") + once_more.cast("bigint")).otherwise(0)
     return rows.join(F.broadcast(plan), "pattern").withColumn("copies", copies)
 
 
