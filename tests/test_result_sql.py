@@ -41,6 +41,9 @@ JOBS = {
     "latest_ticker_scorecard": jobs.run_latest_ticker_scorecard,
     "ticker_coverage": jobs.run_ticker_coverage,
     "company_history": jobs.run_company_history,
+    "price_fact_repair": jobs.run_price_fact_repair,
+    "market_totals": jobs.run_market_totals,
+    "closest_peers": jobs.run_closest_peers,
 }
 
 

@@ -129,14 +129,46 @@ def refresh_fact(staged: DataFrame, path: str, staging: str, loaded_at=None,
     if cutoff is None:
         write_fact(batch, path)
         return read_fact(spark, path)
-    touched = batch.select("trade_date").distinct()
     # The literal cutoff prunes the scan to the tail partitions.
-    old = target.where(F.col("trade_date") >= F.lit(cutoff)).join(touched, "trade_date", "left_semi")
-    merged = merge_rows(old, batch)
-    write_fact(publish(merged, f"{staging}/merged"), path, replace_all=False)
+    _rewrite_dates(target.where(F.col("trade_date") >= F.lit(cutoff)), batch, path, staging)
     return read_fact(spark, path, snapshot)
 
 
+def _rewrite_dates(target: DataFrame, batch: DataFrame, path: str, staging: str) -> None:
+    """Write the dates of ``batch`` anew, each with the rows of ``target`` that the batch does not replace."""
+    old = target.join(batch.select("trade_date").distinct(), "trade_date", "left_semi")
+    write_fact(publish(merge_rows(old, batch), f"{staging}/merged"), path, replace_all=False)
+
+
+# --- repairing a fact that has drifted -------------------------------------------------
+
+FACT_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume"]
+
+
+def fact_repairs(fact: DataFrame, staged: DataFrame) -> DataFrame:
+    """Staged sessions that the fact lacks (``added``) or holds with another price or volume (``corrected``)."""
+    stored = fact.select("daily_price_key", F.struct(*FACT_VALUES).alias("stored"))
+    differs = F.lit(False)
+    for c in FACT_VALUES:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"stored.{c}"))
+    action = F.when(F.col("stored").isNull(), "added").when(differs, "corrected")
+    return price_fact(staged).drop("_loaded_at").join(stored, "daily_price_key", "left").withColumn(
+        "action", action).where("action is not null").select(
+        "ticker", "trade_date", "action", F.col("stored.close_price").alias("stored_close_price"), *FACT_VALUES, "_extracted_at")
+
+
+def repair_fact(snapshot: DataFrame, staged: DataFrame, path: str, staging: str, loaded_at=None) -> DataFrame:
+    """Bring the fact in line with all staged sessions and return what was repaired.
+
+    Rows that need no repair stay as they are, load time included. Only the
+    dates with repairs are written, to ``path``; ``read_fact`` puts them and the
+    snapshot together.
+    """
+    repairs = publish(fact_repairs(snapshot, staged), f"{staging}/repairs")
+    _rewrite_dates(snapshot, price_fact(repairs, loaded_at), path, staging)
+    return repairs
+
+
 # --- replaying a daily schedule ------------------------------------------------------
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.operators import analytics as an
 from tickerlake.operators import incremental as inc
-from tickerlake.operators import insights
+from tickerlake.operators import insights, market
 from tickerlake.operators import quality as q
 from tickerlake.operators.indicators import daily_returns, rolling_metrics, weekly_rolling_metrics
 from tickerlake.operators.marts import company_dimension, performance_fact, ticker_report
@@ -144,6 +144,13 @@ def run_price_fact_rerun(spark: SparkSession, root: str, first_load=None, second
     return _refresh_snapshot(spark, root, new_workspace(spark, "price_fact_rerun"), [first_load, second_load])
 
 
+def run_price_fact_repair(spark: SparkSession, root: str, loaded_at=None) -> DataFrame:
+    """Sessions of the stored fact that had to be added or corrected."""
+    ws = new_workspace(spark, "price_fact_repair")
+    return inc.repair_fact(_raw(spark, root, PRICE_FACT_SNAPSHOT), run_stage_prices(spark, root), f"{ws}/{PRICE_FACT_MODEL}",
+                           f"{ws}/_staging", loaded_at or _now())
+
+
 def run_price_fact_replay(spark: SparkSession, root: str) -> DataFrame:
     return inc.replay_fact(_raw(spark, root, RAW_DAILY))
 
@@ -425,6 +432,29 @@ def run_split_adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
     return insights.split_adjusted_prices(run_stage_prices(spark, root), _raw(spark, root, RAW_ACTIONS))
 
 
+def run_closest_peers(spark: SparkSession, root: str) -> DataFrame:
+    return market.closest_peers(run_daily_returns(spark, root))
+
+
+def run_market_totals(spark: SparkSession, root: str) -> DataFrame:
+    return market.market_totals(_report(spark, root))
+
+
+def run_volatility_regimes(spark: SparkSession, root: str) -> DataFrame:
+    return market.volatility_regimes(run_daily_returns(spark, root))
+
+
+def run_report_changes(spark: SparkSession, root: str, since: dt.datetime | str | None = None) -> DataFrame:
+    """Report rows that are new or differ since a moment, by default a week before the newest price extract."""
+    prices, profiles = _raw(spark, root, RAW_DAILY), _raw(spark, root, RAW_OVERVIEW)
+    moment = prices.select(F.max("_extracted_at") - F.expr("interval 7 days")).scalar() if since is None else F.lit(since).cast("timestamp")
+    known = F.col("_extracted_at") <= moment
+    old, new = (
+        ticker_report(performance_fact(rolling_metrics(daily_returns(stage_prices(p)))), company_dimension(stage_companies(c)))
+        for p, c in ((prices.where(known), profiles.where(known)), (prices, profiles)))
+    return market.report_changes(old, new)
+
+
 # --- streaming -----------------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:

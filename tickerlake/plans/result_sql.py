@@ -412,6 +412,45 @@ COMPANY_HISTORY = """
     WHERE n = 1 OR (company_name, sector, industry, exchange, currency) IS DISTINCT FROM prev
 """
 
+PRICE_FACT_REPAIRS = f"""
+    SELECT s.ticker, s.trade_date, CASE WHEN f.daily_price_key IS NULL THEN 'added' ELSE 'corrected' END AS action,
+           f.close_price AS stored_close_price, s.open_price, s.high_price, s.low_price, s.close_price, s.volume, s._extracted_at
+    FROM ({STAGED_PRICES}) s
+    LEFT JOIN price_fact_snapshot f ON f.daily_price_key = md5(s.ticker || '-' || strftime(s.trade_date, '%Y-%m-%d'))
+    WHERE f.daily_price_key IS NULL
+       OR (s.open_price, s.high_price, s.low_price, s.close_price, s.volume)
+          IS DISTINCT FROM (f.open_price, f.high_price, f.low_price, f.close_price, f.volume)
+"""
+
+MARKET_TOTALS = f"""
+    WITH report AS (SELECT *, strftime(trade_date, '%Y-%m') AS month FROM ({TICKER_REPORT}))
+    SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(month) = 0 THEN 'month' END,
+                                     CASE WHEN grouping(sector) = 0 THEN 'sector' END,
+                                     CASE WHEN grouping(exchange) = 0 THEN 'exchange' END), ''), 'total') AS level,
+           month, sector, exchange, count(*) AS sessions, count(DISTINCT ticker) AS tickers,
+           CAST(sum(volume) AS BIGINT) AS total_volume, sum(CAST(close_price AS DOUBLE) * volume) AS turnover,
+           avg(daily_return) AS mean_return
+    FROM report
+    GROUP BY CUBE (month, sector, exchange)
+    HAVING count(*) > 0
+"""
+
+CLOSEST_PEERS = f"""
+    WITH returns AS (SELECT ticker, trade_date, daily_return FROM ({DAILY_RETURNS}) WHERE daily_return IS NOT NULL)
+    SELECT *
+    FROM (
+        SELECT ticker, peer, row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS rank,
+               common_sessions, correlation
+        FROM (
+            SELECT a.ticker, b.ticker AS peer, count(*) AS common_sessions, corr(a.daily_return, b.daily_return) AS correlation
+            FROM returns a JOIN returns b ON a.trade_date = b.trade_date AND a.ticker <> b.ticker
+            GROUP BY a.ticker, b.ticker
+            HAVING count(*) >= 252 AND min(a.daily_return) < max(a.daily_return) AND min(b.daily_return) < max(b.daily_return)
+        )
+    )
+    WHERE rank <= 10
+"""
+
 # Query name to the SQL of its result.
 BY_QUERY = {
     "stage_prices": STAGED_PRICES,
@@ -445,4 +484,7 @@ BY_QUERY = {
     "latest_ticker_scorecard": LATEST_TICKER_SCORECARD,
     "ticker_coverage": TICKER_COVERAGE,
     "company_history": COMPANY_HISTORY,
+    "price_fact_repair": PRICE_FACT_REPAIRS,
+    "market_totals": MARKET_TOTALS,
+    "closest_peers": CLOSEST_PEERS,
 }
