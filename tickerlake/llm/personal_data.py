@@ -83,6 +83,13 @@ def _holds_seed(value: Column) -> Column:
     return found
 
 
+def _is_refused(value: Column) -> Column:
+    """Whether the value is written like a card, phone or IP number but breaks its rule, which no context can make good."""
+    length = F.length(_digits(value))
+    card = value.rlike(r"^[0-9](?:[\x20-]?[0-9])++$") & length.between(16, 19)
+    return card | value.rlike(r"^[0-9]++(?:\.[0-9]++){3}$") | (value.rlike(r"^\+[0-9][\x20().0-9-]+[0-9]$") & ~length.between(8, 15))
+
+
 def reliable_contexts(occurrences: DataFrame) -> DataFrame:
     """Pairs of ``context`` and ``form`` whose values are likely personal data.
 
@@ -142,7 +149,7 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
     ).select(
         "*", (F.col("start") + F.length("found")).alias("end"), _holds_seed(F.col("found")).alias("seed"),
         F.regexp_replace(F.regexp_replace("found", r"\p{L}+", "a"), "[0-9]", "9").alias("form"))
-    unseen = occurrences.where("not seed and found != ''").join(
+    unseen = occurrences.where("not seed and found != ''").where(~_is_refused(F.col("found"))).join(
         reliable_contexts(occurrences), ["context", "form"]).select("row", "rank", "start", "end")
     spans = base.union(unseen).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("rank", "start", "end"))).alias("spans"))
     names = F.array(*map(F.lit, KINDS))

@@ -1,7 +1,8 @@
 """Secret scans that read assignments the way source code and configuration write them.
 
 Fixed patterns find keyed values, access keys and long hex runs. Besides them,
-each line is read as ``name = value`` statements in the usual notations.
+each line is read as ``name = value`` statements in the usual notations, with
+values that begin on the next line; XML elements and passwords in URLs count too.
 Literals are carried through the constants that hold them, so that a password
 kept in one variable and used for another is found where it is written. What
 counts is the name a literal ends up under, and how random the literal looks.
@@ -32,16 +33,24 @@ STATEMENT = re.compile(
     r"""(?<![\w.$-])["']?(?P<name>[A-Za-z_$][\w.$-]*+)["']?\]?[ \t]*+(?::[ \t]*+[A-Za-z_][\w.]*+[ \t]*+(?==))?"""
     r"""(?:=>|:=|=(?![=~])|:(?![:/]))[ \t]*+""")
 TERM = re.compile(
-    r""""(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|\$?\{?(?P<name>[A-Za-z_$][\w.$]*+)\}?"""
+    r"""\"{3}(?P<long>(?:[^"\\]|\\.|"(?!""))*+)"{3}|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)'|\$?\{?(?P<name>[A-Za-z_$][\w.$]*+)\}?(?![^\s"'#,;(){}\[\]+])"""
     r"""|(?P<bare>[^\s"'#,;(){}\[\]+]++)""")
+# Between an operator and a value that begins on the next line.
+CONTINUED = re.compile(r"[ \t]*+[(>|\\]?-?[ \t\r]*+\n[ \t]++")
+ELEMENT = re.compile(r"<(?P<name>[A-Za-z_][\w.:-]*+)>(?P<value>[^<>\n]++)</(?P=name)>")
+URL_PASSWORD = re.compile(r"://[^\s:/@]*+:(?P<value>[^\s:/@]++)@")
 JOINER = re.compile(r"[ \t]*+[+.][ \t]*+")
 
 # Parts of names that hold secrets, with how surely they do.
 SENSITIVE = {
-    "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9,
+    "password": 1.0, "passwd": 1.0, "pwd": 1.0, "pass": 1.0, "passphrase": 1.0, "secret": 1.0, "credential": 0.9,
     "credentials": 0.9, "token": 0.9, "apikey": 1.0, "privatekey": 1.0, "accesskey": 1.0, "secretkey": 1.0,
     "authkey": 1.0, "signingkey": 1.0, "encryptionkey": 1.0, "bearer": 0.8, "auth": 0.6, "key": 0.5,
 }
+# Words that make a following "key" or "token" harmless.
+HARMLESS = {
+    "cache", "column", "foreign", "group", "lookup", "map", "object", "partition", "primary", "public", "row", "sort", "translation",
+}
 # Whole values that stand for another one: common words, one repeated character, and templates such as <...>, {{...}} or %(...)s.
 PLACEHOLDER = re.compile(
     r"(?i)change_?me|example|placeholder|password|secret|none|null|true|false|todo|(.)\1*"
@@ -71,6 +80,7 @@ def pattern_spans(text: str) -> Iterator[Span]:
 def name_weight(name: str) -> float:
     """How surely a variable of this name holds a secret."""
     parts = [p.lower() for p in NAME_PART.findall(name)]
+    parts = [p for before, p in zip([None, *parts], parts) if p not in ("key", "token") or before not in HARMLESS]
     return max((SENSITIVE.get(p, 0.0) for p in [*parts, *map("".join, zip(parts, parts[1:]))]), default=0.0)
 
 
@@ -84,20 +94,25 @@ def literal_strength(value: str) -> float:
     return min(1.0, bits / 4 + 0.15 * (kinds - 1))
 
 
-def statements(line: str) -> Iterator[tuple[str, list[tuple[str, str, int]]]]:
-    """Names assigned in a line, each with the terms of its value: kind, text and place."""
-    at = 0
-    while found := STATEMENT.search(line, at):
+def statements(text: str, start: int, end: int) -> Iterator[tuple[str, list[tuple[str, str, int]]]]:
+    """Names assigned in a line of the text, each with the terms of its value: kind, text and place."""
+    at = start
+    while found := STATEMENT.search(text, at, end):
         at, terms = found.end(), []
-        while term := TERM.match(line, at):
+        # Values after a line break, and those in triple quotes, may end on a later line.
+        upto = len(text) if text.startswith('"""', at) else end
+        if continued := CONTINUED.match(text, at):
+            at = continued.end()
+            upto = line if (line := text.find("\n", at)) >= 0 else len(text)
+        while term := TERM.match(text, at, upto):
             kind = term.lastgroup
             terms.append((kind, term[kind], term.start(kind)))
             at = term.end()
-            if not (joined := JOINER.match(line, at)):
+            if not (joined := JOINER.match(text, at, upto)):
                 break
             at = joined.end()
         # `name: other = value` assigns to both names; go on from the second one.
-        if len(terms) == 1 and terms[0][0] == "name" and STATEMENT.match(line, terms[0][2]):
+        if len(terms) == 1 and terms[0][0] == "name" and STATEMENT.match(text, terms[0][2], end):
             at = terms[0][2]
         yield found["name"], terms
 
@@ -114,16 +129,20 @@ def literal_spans(text: str) -> Iterator[Span]:
     start = 0
     for line in text.split("\n"):
         if "=" in line or ":" in line:
-            for name, terms in statements(line):
+            for name, terms in statements(text, start, start + len(line)):
                 literals, used = [], []
                 for kind, value, place in terms:
                     if kind == "name" and value in known:
                         used.append(value)
-                    elif kind in ("single", "double") or re.search("[0-9]", value) and re.search("[A-Za-z]", value):
-                        literals.append((value, start + place))
+                    elif kind in ("single", "double", "long") or re.search("[0-9]", value) and re.search("[A-Za-z]", value):
+                        literals.append((value, place))
                 known.add(name)
                 assigned.append((name, literals, used))
         start += len(line) + 1
+    if "</" in text:
+        assigned += [(m["name"], [(m["value"], m.start("value"))], []) for m in ELEMENT.finditer(text)]
+    if "://" in text:
+        assigned += [("password", [(m["value"], m.start("value"))], []) for m in URL_PASSWORD.finditer(text)]
     reached: dict[str, tuple[float, str]] = {}
     for name, literals, used in reversed(assigned):
         weight, target = max((name_weight(name), name), reached.pop(name, (0.0, "")), key=lambda x: x[0])
