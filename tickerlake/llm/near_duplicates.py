@@ -217,19 +217,22 @@ def near_links(distinct: DataFrame, plan: list[tuple[list[int], int]], max_dista
 def near_duplicate_groups(docs: DataFrame, max_distance: int = 3, shingle_words: int = 3) -> DataFrame:
     """Fingerprint and group of every document.
 
-    Returns ``doc_id``, ``fingerprint`` (signed number) and ``component_id``,
-    the smallest id reachable over fingerprints at most ``max_distance`` bits
-    apart. Texts that are null, empty or without words have fingerprint 0 and
-    link like any other. Rows without an id get a null group unless they share
-    a group with an id. Other columns of ``docs`` are not read.
+    Returns ``doc_id``, ``fingerprint`` (signed number), ``component_id``, the
+    smallest id reachable over fingerprints at most ``max_distance`` bits
+    apart, and ``text_hash``, which tells rows that repeat an id apart. Texts
+    that are null, empty or without words have fingerprint 0 and link like any
+    other. Rows without an id link too; a group without any id has none itself.
+    Other columns of ``docs`` are not read.
     """
     folder = new_workspace(docs.sparkSession, "near-duplicates")
-    hashed = publish(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")),
-                     f"{folder}/fingerprints")
-    distinct = publish(hashed.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")),
-                       f"{folder}/distinct")
-    plan = plan_blocks(bit_counts(distinct), distinct.count(), max_distance)
-    groups = connected_components(near_links(distinct, plan, max_distance))
-    found = distinct.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return hashed.join(found, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    hashed = publish(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint"),
+                                 F.xxhash64("text").alias("text_hash")), f"{folder}/fingerprints")
+    distinct = publish(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), f"{folder}/distinct")
+    nodes = distinct.select("fingerprint", F.col("fingerprint").alias("node"))
+    plan = plan_blocks(bit_counts(nodes), nodes.count(), max_distance)
+    linked = connected_components(near_links(nodes, plan, max_distance)).withColumnRenamed("node", "fingerprint")
+    groups = publish(distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")),
+                     f"{folder}/groups")
+    ids = groups.groupBy("component").agg(F.min("least").alias("component_id"))
+    found = groups.join(ids, "component").select("fingerprint", "component_id")
+    return hashed.join(found, "fingerprint", "left").select("doc_id", "fingerprint", "component_id", "text_hash")

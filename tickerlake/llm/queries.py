@@ -53,7 +53,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """SimHash fingerprint and group of every document."""
     groups = near_duplicate_groups(documents(spark, root))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -57,8 +57,11 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the documents to one folder per shard, in the order of their slots within each file."""
+    """Write the documents to one folder per shard, in the order of their slots within each file.
+
+    Rows that share an id, or have none, go to the first of their shards.
+    """
     spots = placed.groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("_spot"))
-    docs.join(spots, "doc_id").select(*docs.columns, F.col("_spot.shard").alias("shard"), F.col("_spot.slot").alias("_slot")) \
+    docs.join(spots, docs.doc_id.eqNullSafe(spots.doc_id)).select(*[docs[c] for c in docs.columns], F.col("_spot.shard").alias("shard"), F.col("_spot.slot").alias("_slot")) \
         .repartitionByRange("shard", "_slot").sortWithinPartitions("shard", "_slot").drop("_slot") \
         .write.partitionBy("shard").parquet(path)
