@@ -26,12 +26,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
-    Rows that repeat an id are one document: the least of them stays. Rows
-    without an id cannot be told apart and all stay.
+    Of rows that repeat an id, those that copy another document go, and the
+    least of the others stays. Rows without an id cannot be told apart and all
+    stay.
     """
-    groups = near_duplicate_groups(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    groups, key = near_duplicate_groups(docs), ["doc_id", "text_hash"]
+    others = groups.where("doc_id != component_id").select(*key).distinct()
+    kept = docs.withColumn("text_hash", F.xxhash64("text")).join(others, key, "left_anti").select(docs.columns)
     repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
