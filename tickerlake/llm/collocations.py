@@ -48,7 +48,7 @@ class Words:
     def places(self, length: int) -> np.ndarray:
         """Where runs of ``length`` words begin that lie within one piece."""
         last = max(0, len(self.codes) - length + 1)
-        return np.flatnonzero(self.pieces[:last] == self.pieces[length - 1:][:last])
+        return np.flatnonzero(self.pieces[:last] == self.pieces[length - 1:][:last]).astype(np.int32)
 
 
 def words_of(data: np.ndarray, ends: np.ndarray) -> Words:
@@ -61,12 +61,12 @@ def words_of(data: np.ndarray, ends: np.ndarray) -> Words:
     starts, stops = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
     breaks = np.union1d(np.flatnonzero(kinds == BREAK), inner)
     if not len(starts):
-        return Words(np.zeros(0, np.int64), np.zeros(0, np.int64), pa.array([], pa.binary()))
+        return Words(np.zeros(0, np.int32), np.zeros(0, np.int32), pa.array([], pa.binary()))
     # Words and the gaps between them alternate, so that their offsets describe the data as it lies.
     offsets = np.stack([starts, stops], 1).ravel().astype(np.int64)
     both = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     found = both.take(pa.array(np.arange(0, len(offsets) - 1, 2))).dictionary_encode()
-    return Words(found.indices.to_numpy().astype(np.int64), np.searchsorted(breaks, starts, "right"), found.dictionary)
+    return Words(found.indices.to_numpy(), np.searchsorted(breaks, starts, "right").astype(np.int32), found.dictionary)
 
 
 def fingerprints(words: Words, label: str | None, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +80,7 @@ def fingerprints(words: Words, label: str | None, longest: int) -> tuple[np.ndar
         prefix = np.r_[np.uint64(0), np.cumsum(hashes * powers, dtype=np.uint64)]
         places = [words.places(n) for n in range(1, longest + 1)]
         keys = [(prefix[at + n] - prefix[at]) * back[at] + np.uint64(n) for n, at in enumerate(places, 1)]
-    return np.concatenate(keys), np.concatenate(places), np.repeat(np.arange(1, longest + 1), [len(p) for p in places])
+    return np.concatenate(keys), np.concatenate(places), np.repeat(np.arange(1, longest + 1, dtype=np.int8), [len(p) for p in places])
 
 
 def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
@@ -143,9 +143,9 @@ def _phrases(marked: DataFrame, longest: int, ranges: int) -> DataFrame:
                     frequent[a:b] = np.unpackbits(np.frombuffer(part["marks"], np.uint8), count=b - a)
                 counts = np.diff(np.r_[firsts, len(keys)])
                 chosen = np.flatnonzero(np.repeat(frequent, counts))
-                first = np.repeat(firsts, counts)[chosen]
+                first = np.repeat(firsts[frequent], counts[frequent])
                 # A place whose words differ from the first with its fingerprint counts by itself.
-                own, codes = np.zeros(len(chosen), bool), np.r_[words.codes, np.zeros(longest, np.int64)]
+                own, codes = np.zeros(len(chosen), bool), np.r_[words.codes, np.zeros(longest, np.int32)]
                 for n in range(longest):
                     own |= (codes[places[chosen] + n] != codes[places[first] + n]) & (n < lengths[chosen])
                 own |= lengths[chosen] != lengths[first]

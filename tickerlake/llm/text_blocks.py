@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerlake.sources.tables import publish
 
-BLOCK_BYTES = 1 << 24
+BLOCK_BYTES = 1 << 23
 BLOCK_SCHEMA = "block bigint, label string, ids array<bigint>, ends array<bigint>, data binary"
 
 
