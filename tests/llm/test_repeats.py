@@ -82,10 +82,12 @@ def plain_collocations(rows, least, best):
                 tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
     found = []
     for lang, times in counts.items():
-        kept = []
+        kept, longer = [], Counter()
         for phrase, a in times.items():
-            longer = [b for p, b in times.items() if len(p) == 3 and len(phrase) == 2 and phrase in (p[:2], p[1:]) and b >= least]
-            if len(phrase) > 1 and a >= least and 2 * max(longer, default=0) < a:
+            for part in (phrase[:2], phrase[1:]) if len(phrase) == 3 and a >= least else ():
+                longer[part] = max(longer[part], a)
+        for phrase, a in times.items():
+            if len(phrase) > 1 and a >= least and 2 * longer[phrase] < a:
                 score, cut = min((10**6 * a * a // (times[phrase[:k]] * times[phrase[k:]]), k) for k in range(1, len(phrase)))
                 kept.append((-score, -a, " ".join(phrase).encode(), times[phrase[:cut]], times[phrase[cut:]]))
         found += [(lang, i, p.decode(), -a, l, r, total[lang], -s) for i, (s, a, p, l, r) in enumerate(sorted(kept)[:best], 1)]
