@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.sampling import lowest_hashes
+
 # Notices by which works name their licence, by family.
 TEMPLATES = {
     "MIT": [
@@ -176,10 +178,8 @@ def sampled_passages(docs: DataFrame, sample: int) -> list[str]:
     """Passages of at most ``WINDOW`` words, drawn by a hash from all places of all texts."""
     passages = F.posexplode(F.regexp_extract_all("text", F.lit(PASSAGE), F.lit(0))).alias("place", "passage")
     # As Arrow the sample is cut down on the workers; collect() would send one from every task to the driver.
-    return (
-        docs.select("doc_id", passages).orderBy(F.xxhash64("doc_id", "place", "passage"), "doc_id", "place")
-        .limit(sample).select("passage").toArrow()["passage"].to_pylist()
-    )
+    drawn = lowest_hashes(docs.select("doc_id", passages), ["doc_id", "place", "passage"], sample, docs.count())
+    return drawn.select("passage").toArrow()["passage"].to_pylist()
 
 
 def train_licences(docs: DataFrame, sample: int = 1000, seed: int = 5) -> LicenceModel:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.sampling import lowest_hashes
+
 HASH_BITS = 11
 MIXER = np.uint32(2654435761)
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -132,11 +134,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000) -> Q
     ``quality`` (1 good, 0 poor; other values and nulls are left out). Every
     third row is held out to calibrate. Returns None when a class is missing.
     """
-    picked = (
-        labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-        .select("doc_id", F.col("quality").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
-    )
+    labelled = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col("quality").alias("label"))
+    picked = lowest_hashes(labelled, ["doc_id"], max_rows, labelled.count(), ties=("label",))
 
     @F.arrow_udf("binary")
     def vectors(texts: pa.Array) -> pa.Array:

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.llm.sampling import lowest_hashes
+
 BLOCK_ROWS = 4096
 QUERY_ROWS = 8192
 AT_ONCE = 256
@@ -104,8 +106,9 @@ def top_inner_products(
     """
     spark = vectors.sparkSession
     vectors, queries = finite_vectors(vectors), finite_vectors(queries)
-    width = vectors.union(queries).agg(F.max(F.size("vector"))).first()[0] or 0
-    sample = vectors.orderBy(F.xxhash64("id")).limit(pivot_sample).select("vector").toArrow()["vector"]
+    width, count = vectors.union(queries).agg(F.max(F.size("vector")), F.count("*")).first()
+    width = width or 0
+    sample = lowest_hashes(vectors, ["id"], pivot_sample, count).select("vector").toArrow()["vector"]
     anchors = choose_pivots(matrix(sample, width), pivots) if len(sample) else np.zeros((1, width))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
