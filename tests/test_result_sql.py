@@ -44,6 +44,8 @@ JOBS = {
     "price_fact_repair": jobs.run_price_fact_repair,
     "market_totals": jobs.run_market_totals,
     "closest_peers": jobs.run_closest_peers,
+    "withdraw_extracts": jobs.run_withdraw_extracts,
+    "stream_ticker_silences": jobs.run_stream_ticker_silences,
 }
 
 

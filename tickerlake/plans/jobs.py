@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import utc_date, utc_midnight
 from tickerlake.operators import analytics as an
 from tickerlake.operators import incremental as inc
-from tickerlake.operators import insights, market
+from tickerlake.operators import forecast, insights, market, upkeep
 from tickerlake.operators import quality as q
 from tickerlake.operators.indicators import daily_returns, rolling_metrics, weekly_rolling_metrics
 from tickerlake.operators.marts import company_dimension, performance_fact, ticker_report
@@ -23,6 +24,7 @@ from tickerlake.plans.build import LayerTables, build_layers, check_report, gate
 from tickerlake.session import new_workspace
 from tickerlake.sources import raw_store
 from tickerlake.streaming import jobs as streams
+from tickerlake.streaming.silences import silences_stream
 from tickerlake.sources import responses as resp
 from tickerlake.sources.tables import (
     PRICE_FACT_SNAPSHOT,
@@ -38,6 +40,8 @@ from tickerlake.sources.tables import (
 
 # Point in time used by the point-in-time staging job.
 AS_OF_DEFAULT = "2025-01-01 00:00:00"
+# Sessions from this day on test the volatility forecast instead of teaching it.
+HOLDOUT_DEFAULT = dt.date(2026, 1, 1)
 PRICE_FACT_MODEL = "fct_daily_prices"
 PERFORMANCE_MODEL = "fct_ticker_performance_daily"
 
@@ -444,6 +448,10 @@ def run_volatility_regimes(spark: SparkSession, root: str) -> DataFrame:
     return market.volatility_regimes(run_daily_returns(spark, root))
 
 
+def run_volatility_forecast(spark: SparkSession, root: str, holdout_from: dt.date = HOLDOUT_DEFAULT) -> DataFrame:
+    return forecast.volatility_forecast(run_rolling_metrics(spark, root), holdout_from)
+
+
 def run_report_changes(spark: SparkSession, root: str, since: dt.datetime | str | None = None) -> DataFrame:
     """Report rows that are new or differ since a moment, by default a week before the newest price extract."""
     prices, profiles = _raw(spark, root, RAW_DAILY), _raw(spark, root, RAW_OVERVIEW)
@@ -455,6 +463,32 @@ def run_report_changes(spark: SparkSession, root: str, since: dt.datetime | str
     return market.report_changes(old, new)
 
 
+# --- upkeep --------------------------------------------------------------------------
+
+def run_fetch_plan(spark: SparkSession, root: str) -> DataFrame:
+    return upkeep.fetch_plan(_responses(spark, root), _raw_logs(spark, root))
+
+
+def run_withdraw_extracts(spark: SparkSession, root: str, from_time: dt.datetime | str | None = None,
+                          to_time: dt.datetime | str | None = None, loaded_at=None) -> DataFrame:
+    """Take the price extracts of a period back, by default those of the newest extract's day (UTC).
+
+    Their raw rows go to a table of their own, which readers of the log leave
+    out, and the stored fact falls back to what the other extracts say.
+    Returns the sessions that changed.
+    """
+    ws, raw = new_workspace(spark, "withdraw_extracts"), _raw(spark, root, RAW_DAILY)
+    newest = F.lit(raw.select(F.max(utc_date(F.col("_extracted_at")))).first()[0]).cast("date")
+    start = utc_midnight(newest) if from_time is None else F.lit(from_time).cast("timestamp")
+    end = utc_midnight(F.date_add(newest, 1)) - F.expr("interval 1 microsecond") if to_time is None else F.lit(to_time).cast("timestamp")
+    wrong = upkeep.extracted_between(start, end)
+    effects = publish(upkeep.withdrawal_effects(raw, wrong), f"{ws}/effects")
+    withdrawn = publish(raw.where(wrong), f"{ws}/{RAW_DAILY}_withdrawn")
+    upkeep.withdraw_from_fact(_raw(spark, root, PRICE_FACT_SNAPSHOT), upkeep.without_withdrawn(raw, withdrawn), wrong,
+                              f"{ws}/{PRICE_FACT_MODEL}", loaded_at or _now())
+    return effects
+
+
 # --- streaming -----------------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -475,3 +509,8 @@ def run_stream_price_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_rolling_metrics(spark: SparkSession, root: str) -> DataFrame:
     ws = new_workspace(spark, "stream_rolling_metrics")
     return streams.metrics_stream(_stream(spark, root, RAW_DAILY), ws)
+
+
+def run_stream_ticker_silences(spark: SparkSession, root: str) -> DataFrame:
+    logs = {name: _stream(spark, root, name) for name in (RAW_DAILY, RAW_WEEKLY, RAW_OVERVIEW)}
+    return silences_stream(logs, new_workspace(spark, "stream_ticker_silences"))

@@ -451,6 +451,34 @@ CLOSEST_PEERS = f"""
     WHERE rank <= 10
 """
 
+_EXTRACT_DAY = "CAST(timezone('UTC', _extracted_at) AS DATE)"
+_NEWEST_DAY = f"(SELECT max({_EXTRACT_DAY}) FROM raw_daily_prices)"
+_REMAINING_PRICES = _staged("raw_daily_prices", f"{_EXTRACT_DAY} <> {_NEWEST_DAY}")
+WITHDRAWN_SESSIONS = f"""
+    SELECT w.ticker, w.trade_date, CASE WHEN r.ticker IS NULL THEN 'removed' ELSE 'reverted' END AS outcome,
+           w.close_price AS withdrawn_close_price, w._extracted_at AS withdrawn_extracted_at,
+           r.open_price, r.high_price, r.low_price, r.close_price, r.volume, r._extracted_at
+    FROM ({STAGED_PRICES}) w LEFT JOIN ({_REMAINING_PRICES}) r USING (ticker, trade_date)
+    WHERE CAST(timezone('UTC', w._extracted_at) AS DATE) = {_NEWEST_DAY}
+    """
+
+TICKER_SILENCES = """
+    WITH extracts AS (
+        SELECT DISTINCT 'raw_daily_prices' AS source_name, symbol, _extracted_at AS seen FROM raw_daily_prices
+        UNION SELECT 'raw_weekly_prices', symbol, _extracted_at FROM raw_weekly_prices
+        UNION SELECT 'raw_company_overview', symbol, _extracted_at FROM raw_company_overview),
+    limits(source_name, warn_after, error_after) AS (VALUES
+        ('raw_daily_prices', INTERVAL 36 HOURS, INTERVAL 72 HOURS), ('raw_weekly_prices', INTERVAL 192 HOURS, INTERVAL 336 HOURS),
+        ('raw_company_overview', INTERVAL 840 HOURS, INTERVAL 1440 HOURS)),
+    followed AS (
+        SELECT *, lead(seen) OVER (PARTITION BY source_name, symbol ORDER BY seen) AS resumed_at,
+               max(seen) OVER (PARTITION BY source_name) AS newest
+        FROM extracts WHERE symbol IS NOT NULL AND seen IS NOT NULL)
+    SELECT source_name, symbol, seen AS silent_from, resumed_at,
+           CASE WHEN coalesce(resumed_at, newest) > seen + error_after THEN 'error' ELSE 'warn' END AS status
+    FROM followed JOIN limits USING (source_name) WHERE coalesce(resumed_at, newest) > seen + warn_after
+    """
+
 # Query name to the SQL of its result.
 BY_QUERY = {
     "stage_prices": STAGED_PRICES,
@@ -487,4 +515,6 @@ BY_QUERY = {
     "price_fact_repair": PRICE_FACT_REPAIRS,
     "market_totals": MARKET_TOTALS,
     "closest_peers": CLOSEST_PEERS,
+    "withdraw_extracts": WITHDRAWN_SESSIONS,
+    "stream_ticker_silences": TICKER_SILENCES,
 }
