@@ -16,7 +16,6 @@ is idempotent, so a restart neither loses nor repeats a batch:
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +39,10 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, max_files:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    # A stream takes folders only. Spark tells whether the path is a file in any store it can read.
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
