@@ -21,6 +21,14 @@ def test_search_equals_all_inner_products(spark, monkeypatch):
     assert {tuple(r) for r in found} == wanted
 
 
+def test_queries_are_not_broadcast(spark):
+    """Each task has its own copy of the queries; together they may be far larger than the queries."""
+    vectors = spark.range(200).selectExpr("id", "array(double(id), 1D) vector")
+    found = vector_search.top_inner_products(vectors, vectors.where("id % 10 = 0"))
+    assert len(found.collect()) == 100
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_or_no_vectors(spark):
     schema = "id bigint, vector array<double>"
     two = spark.createDataFrame([(1, [1.0]), (2, [2.0])], schema)
