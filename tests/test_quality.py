@@ -138,3 +138,11 @@ def test_facts_that_disagree_and_future_sessions_are_found(rolling):
 def test_merge_key_is_the_hash_of_ticker_and_date(rolling):
     key = price_fact(rolling, EXTRACT).where("trade_date = '2026-01-02'").first().daily_price_key
     assert key == hashlib.md5(b"AAA-2026-01-02").hexdigest() == "24f03e98421d28c6736a760e610b056e"
+
+
+def test_keys_of_the_facts_are_counted_in_small_tasks(rolling):
+    """Counting keys takes far more memory than shuffling them, so small partitions are not merged."""
+    performance = performance_fact(rolling, EXTRACT)
+    summary = q.fact_summary("prices", price_fact(rolling, EXTRACT), "performance", performance, performance.select("ticker"))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan

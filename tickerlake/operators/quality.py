@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import DOWNTREND, INSUFFICIENT, UPTREND
+from tickerlake.session import spread
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
@@ -379,8 +380,8 @@ def fact_summary(price_model: str, price_fact: DataFrame, performance_model: str
         return F.struct(F.lit(source).alias("source"), *[c.cast(t).alias(n) for c, t, n in zip(given, kinds, names)])
 
     session = ("ticker", "trade_date", "close_price")
-    both = price_fact.select(F.inline(F.array(rows(0, *session), rows(2, "daily_price_key", "", "")))).union(
-        performance.select(F.inline(F.array(rows(1, *session))))).where("key is not null").repartition("key")
+    both = spread(price_fact.select(F.inline(F.array(rows(0, *session), rows(2, "daily_price_key", "", "")))).union(
+        performance.select(F.inline(F.array(rows(1, *session))))).where("key is not null"), "key")
     counts = [F.count_if(F.col("source") == i).alias(f"n{i}") for i in range(3)]
     priced = F.col("close_price").isNotNull()
     per_close = both.groupBy("key", "trade_date", "close_price").agg(*counts)
