@@ -102,3 +102,11 @@ def test_splits_and_dividends_are_taken_out(spark):
     for row, (price, volume, change) in zip(rows, wanted):
         assert math.isclose(row.adjusted_close_price, price) and math.isclose(row.adjusted_volume, volume)
         assert row.adjusted_return is None if change is None else math.isclose(row.adjusted_return, change, abs_tol=1e-12)
+
+
+def test_adjusted_prices_stay_dealt_out(spark):
+    """Histories take far more memory in a window than in a shuffle, so small partitions are not merged."""
+    staged = stage_prices(series(spark, "A", [10, 10]))
+    actions = spark.createDataFrame([], "symbol string, ex_date string, _extracted_at timestamp, split_ratio string, dividend_per_share string")
+    adjusted = insights.split_adjusted_prices(staged, actions)
+    assert adjusted.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

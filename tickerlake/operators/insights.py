@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.columns import parse_date, parse_decimal, simple_return, utc_date
 from tickerlake.operators.indicators import by_ticker
 from tickerlake.operators.staging import COMPANY_PREFERENCE, PRICE_PREFERENCE, keep_latest, type_companies, type_prices
+from tickerlake.session import spread
 
 PRICE_COLUMNS = ["open_price", "high_price", "low_price", "close_price", "volume"]
 
@@ -136,8 +137,8 @@ def split_adjusted_prices(staged: DataFrame, raw_actions: DataFrame) -> DataFram
         ["ticker", "trade_date"], ["_extracted_at", "ratio", "dividend"],
     ).where("ratio > 0 or dividend > 0").drop("_extracted_at")
     # An action stands between the sessions before its ex-date and those from it on.
-    events = staged.withColumn("session", F.lit(True)).unionByName(
-        actions.withColumn("session", F.lit(False)), allowMissingColumns=True)
+    events = spread(staged.withColumn("session", F.lit(True)).unionByName(
+        actions.withColumn("session", F.lit(False)), allowMissingColumns=True), "ticker")
     ticker = Window.partitionBy("ticker")
     forwards = ticker.orderBy("trade_date", "session")
     backwards = ticker.orderBy(F.desc("trade_date"), F.desc("session"))
