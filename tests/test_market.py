@@ -48,6 +48,23 @@ def test_peers_equal_all_pairs(spark, monkeypatch):
     assert not found
 
 
+def test_returns_of_peers_are_computed_once(spark, monkeypatch):
+    """Also when each task compares its blocks in several tiles."""
+    rng = np.random.default_rng(5)
+    made = returns_table(spark, {f"T{i}": rng.standard_normal(30) for i in range(9)})
+    whole = {tuple(r)[:4] for r in market.closest_peers(made, 3, 20).collect()}
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(market, "PEER_TILE", 2)
+    assert {tuple(r)[:4] for r in market.closest_peers(made.mapInArrow(counted, made.schema), 3, 20).collect()} == whole
+    assert computed.value == 9 * 30
+
+
 def split_cost(large, starts):
     total = 0.0
     for a, b in itertools.pairwise([*starts, len(large)]):

@@ -5,13 +5,17 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import SESSIONS_PER_YEAR
+from tickerlake.session import new_workspace
+from tickerlake.sources.tables import publish
 
-# Tickers whose returns one task holds as a matrix; two such blocks are compared at a time.
-PEER_BLOCK = 512
+# A task compares two blocks of tickers, a tile of one at a time. Every ticker is sent once for each block, so blocks grow with
+# the market up to PEER_BLOCK; PEER_BLOCKS of them are enough to keep many tasks busy.
+PEER_BLOCK, PEER_BLOCKS, PEER_TILE = 2048, 8, 512
 # Least sessions that two tickers must share, and the variance, relative to the squares, that still counts as constant.
 SHARED_SESSIONS = 252
 CONSTANT = 1e-12
@@ -51,36 +55,43 @@ def closest_peers(returns: DataFrame, count: int = 10, least: int = SHARED_SESSI
     similar directions would miss most of them. Tickers form blocks of bounded
     size, and each task compares two blocks as matrices and keeps the best few
     of each ticker. Work grows with the square of the listed tickers, not of
-    their sessions or extracts.
+    their sessions or extracts. The returns are stored once, as plain arrays.
     """
     series = returns.where("daily_return is not null").groupBy("ticker").agg(
-        F.collect_list(F.struct("trade_date", "daily_return")).alias("returns")).where(F.size("returns") >= least)
-    blocks = max(1, -(-series.count() // PEER_BLOCK))
+        F.collect_list(F.struct("trade_date", "daily_return")).alias("returns")).where(F.size("returns") >= least).select(
+        "ticker", F.col("returns.trade_date").alias("dates"), F.col("returns.daily_return").alias("returns"))
+    series = publish(series, f"{new_workspace(returns.sparkSession, 'closest-peers')}/returns")
+    tickers = series.count()
+    blocks = max(1, -(-tickers // PEER_BLOCK), min(PEER_BLOCKS, -(-tickers // PEER_TILE)))
     own = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint")))
-    cells = series.select("ticker", "returns", own.alias("own"), other.alias("other")).select(
-        "ticker", "returns", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    cells = series.select("ticker", "dates", "returns", own.alias("own"), other.alias("other")).select(
+        "ticker", "dates", "returns", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
     def compared(table: pa.Table) -> pa.Table:
-        lists = table["returns"].combine_chunks()
-        lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-        dates, places = np.unique(lists.flatten().field("trade_date").cast(pa.int32()).to_numpy(), return_inverse=True)
-        matrix = np.full((len(lists), len(dates)), np.nan)
-        matrix[np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), places] = \
-            lists.flatten().field("daily_return").to_numpy()
+        # In the order of names, so that a stable sort leaves ties that way.
+        table = table.take(pa.array(np.argsort(np.array(table["ticker"].to_pylist(), object))))
         names = np.array(table["ticker"].to_pylist(), object)
+        counts = pc.list_value_length(table["returns"]).to_numpy()
+        dates, places = np.unique(pc.list_flatten(table["dates"]).cast(pa.int32()).to_numpy(), return_inverse=True)
+        matrix = np.full((len(names), len(dates)), np.nan)
+        matrix[np.repeat(np.arange(len(names)), counts), places] = pc.list_flatten(table["returns"]).to_numpy()
         lower = table["own"].to_numpy() == table["low"][0].as_py()
         same = table["low"][0].as_py() == table["high"][0].as_py()
         rows = []
-        for mine, theirs in [(lower, lower)] if same else [(lower, ~lower), (~lower, lower)]:
-            # Columns in the order of names, so that a stable sort leaves ties that way.
-            theirs = np.flatnonzero(theirs)[np.argsort(names[theirs])]
-            if not mine.any() or not len(theirs):
-                continue
-            shared, found = correlations(matrix[mine], matrix[theirs], least)
-            found[names[mine][:, None] == names[theirs]] = np.nan
+
+        def keep_best(mine: np.ndarray, theirs: np.ndarray, shared: np.ndarray, found: np.ndarray) -> None:
             for i, best in enumerate(np.argsort(-found, axis=1, kind="stable")[:, :count]):
-                rows += [(names[mine][i], names[theirs[j]], int(shared[i, j]), float(found[i, j])) for j in best if np.isfinite(found[i, j])]
+                rows.extend((mine[i], theirs[j], int(shared[i, j]), float(found[i, j])) for j in best if np.isfinite(found[i, j]))
+
+        mine, theirs = np.flatnonzero(lower), np.flatnonzero(lower if same else ~lower)
+        for first in range(0, len(mine) if len(theirs) else 0, PEER_TILE):
+            tile = mine[first:first + PEER_TILE]
+            shared, found = correlations(matrix[tile], matrix[theirs], least)
+            found[names[tile][:, None] == names[theirs]] = np.nan
+            keep_best(names[tile], names[theirs], shared, found)
+            if not same:
+                keep_best(names[theirs], names[tile], shared.T, found.T)
         types = (pa.string(), pa.string(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types)],
                         ["ticker", "peer", "common_sessions", "correlation"])
