@@ -144,6 +144,14 @@ def test_ingest_writes_nothing_when_a_dataset_is_empty(spark, tmp_path):
     assert raw_store.read_raw(spark, paths.daily) is None
 
 
+def test_bodies_are_parsed_in_several_tasks(spark, tmp_path):
+    """Also when all responses lie in one small file."""
+    rows = _responses(spark, [(f"S{i}", resp.DAILY, 200, _daily({"2026-01-05": {"4. close": "1"}})) for i in range(8)]).coalesce(1)
+    paths = raw_store.RawPaths(*(str(tmp_path / n) for n in ("d", "w", "o", "q")))
+    raw_store.ingest_responses(rows, paths, str(tmp_path / "s"), [raw_store.RAW_DAILY])
+    assert len(spark.read.parquet(str(tmp_path / "s/parsed")).inputFiles()) > 1
+
+
 def test_preview_counts_and_first_row(spark):
     series = _daily({"2026-01-05": {"1. open": "1"}, "2026-01-02": {"1. open": "1"}})
     rows = _responses(spark, [("BBB", resp.DAILY, 200, series), ("AAA", resp.DAILY, 200, series)])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerlake.session import spread
 from tickerlake.sources import responses as resp
 from tickerlake.sources.tables import RAW_DAILY, RAW_OVERVIEW, RAW_TABLES, RAW_WEEKLY, publish
 
@@ -151,6 +152,17 @@ def stage_batches(batches: dict[str, DataFrame], staging: str) -> dict[str, Data
     return staged
 
 
+def store_parsed(responses: DataFrame, path: str, typed: bool = False) -> DataFrame:
+    """Parse the bodies once and store the result.
+
+    Bodies are long but compress so well that a single task would read them
+    all, so they are first dealt out evenly.
+    """
+    responses = spread(responses)
+    parsed = resp.reject_unreadable(responses) if typed else resp.parse_responses(responses)
+    return publish(parsed.withColumn("body", F.when(F.col("status") != resp.OK, F.col("body"))), path)
+
+
 def ingest_responses(
     responses: DataFrame, paths: RawPaths, staging: str, tables: Sequence[str] = RAW_TABLES, typed: bool = False
 ) -> DataFrame:
@@ -164,8 +176,7 @@ def ingest_responses(
     rejected too. Bodies are parsed once, into the staging folder.
     """
     spark = responses.sparkSession
-    parsed = resp.reject_unreadable(responses) if typed else resp.parse_responses(responses)
-    responses = publish(parsed.withColumn("body", F.when(F.col("status") != resp.OK, F.col("body"))), f"{staging}/parsed")
+    responses = store_parsed(responses, f"{staging}/parsed", typed)
     _, rejected = resp.split_responses(responses)
     keep_rejected(rejected, paths.quarantine)
     staged = stage_batches(flatten_batches(responses, tables), staging)
