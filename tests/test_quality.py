@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.factories import EXTRACT, raw_rows, series
+from tickerlake import session
 from tickerlake.operators import quality as q
 from tickerlake.operators.indicators import daily_returns, rolling_metrics
 from tickerlake.operators.marts import company_dimension, performance_fact, price_fact, ticker_report
@@ -146,3 +147,14 @@ def test_keys_of_the_facts_are_counted_in_small_tasks(rolling):
     summary = q.fact_summary("prices", price_fact(rolling, EXTRACT), "performance", performance, performance.select("ticker"))
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_more_rows_of_the_facts_make_more_tasks(rolling, monkeypatch):
+    """Memory for counting keys grows with the rows of a task, so their number is bounded."""
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    prices, performance = price_fact(rolling, EXTRACT), performance_fact(rolling, EXTRACT)
+    summary = q.fact_summary("prices", prices, "performance", performance, performance.select("ticker"))
+    tasks = -(-3 * prices.count() // 10)
+    assert tasks > 4
+    assert f"{tasks}), REPARTITION_BY_NUM" in summary._jdf.queryExecution().executedPlan().toString()
+    assert {r.failures for r in summary.collect()} == {0}

@@ -381,7 +381,8 @@ def fact_summary(price_model: str, price_fact: DataFrame, performance_model: str
 
     session = ("ticker", "trade_date", "close_price")
     both = spread(price_fact.select(F.inline(F.array(rows(0, *session), rows(2, "daily_price_key", "", "")))).union(
-        performance.select(F.inline(F.array(rows(1, *session))))).where("key is not null"), "key")
+        performance.select(F.inline(F.array(rows(1, *session))))).where("key is not null"), "key",
+        count=2 * price_fact.count() + performance.count())
     counts = [F.count_if(F.col("source") == i).alias(f"n{i}") for i in range(3)]
     priced = F.col("close_price").isNotNull()
     per_close = both.groupBy("key", "trade_date", "close_price").agg(*counts)
