@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -115,3 +116,21 @@ def test_collocations_equal_plain_counts(spark, monkeypatch, collide):
 def test_numbers_are_packed_whole():
     numbers = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 1000, np.uint64))
     assert (text_blocks.unpack_numbers(pa.scalar(text_blocks.pack_numbers(numbers)), 1000) == numbers).all()
+
+
+def test_fingerprints_take_little_memory():
+    """Words need far more memory than fingerprints, so only those of one part of a block are held."""
+    # Made-up texts of random words, some of them empty.
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(draw.choice([0, 900]))).encode() for _ in range(1600)]
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+    tracemalloc.start()
+    whole = np.sort(collocations.fingerprints(collocations.words_of(data, ends), "en", 3)[0])
+    at_once = tracemalloc.get_traced_memory()[1]
+    tracemalloc.reset_peak()
+    found = np.concatenate([collocations.fingerprints(collocations.words_of(*part), "en", 3)[0]
+                            for part in collocations.text_parts(data, ends)])
+    in_parts = tracemalloc.get_traced_memory()[1] - whole.nbytes
+    tracemalloc.stop()
+    assert (np.sort(found) == whole).all()
+    assert in_parts < 0.7 * at_once
