@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.factories import EXTRACT, series
+from tickerlake import session
 from tickerlake.operators.indicators import daily_returns, rolling_metrics
 from tickerlake.operators.marts import company_dimension, performance_fact, ticker_report
 from tickerlake.operators.staging import stage_companies, stage_prices
@@ -79,3 +80,12 @@ def test_daily_run_reports_landed_sessions(spark, data_dir):
     got = jobs.run_daily_run(spark, root)
     assert got.columns == expected.columns
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_build_in_many_small_tasks_publishes(spark, tmp_path, monkeypatch):
+    """The keys of large facts are counted in more tasks, with the same outcome."""
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    layers = build_layers(spark, _raw(spark, False), None, str(tmp_path / "ws"), dt.datetime(2026, 6, 1))
+    rows = gated_build(layers).collect()
+    assert len(rows) == 113
+    assert all(r.report_published for r in rows)
