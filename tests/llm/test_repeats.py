@@ -60,6 +60,15 @@ def test_repeats_of_odd_tables(spark):
         ["Row(doc_id=1, n_bytes=400, n_removed=400, n_spans=1)"] * 2 + ["Row(doc_id=None, n_bytes=400, n_removed=0, n_spans=0)"])
 
 
+def test_leaders_are_counted_in_even_ranges():
+    """No range has many more segments than another, so that the memory to count one does not grow with the texts."""
+    data = np.random.default_rng(1).integers(97, 123, 1 << 20).astype(np.uint8)
+    leaders = np.sort(repeated_passages.segments(data, np.array([len(data)]), 400)[0])
+    sizes = np.diff(repeated_passages._cuts(leaders, 8))
+    assert sizes.sum() == len(leaders) > 8000
+    assert sizes.max() < 1.2 * sizes.min()
+
+
 def test_intervals_find_all_repeated_strings():
     rng = np.random.default_rng(1)
     for _ in range(60):
