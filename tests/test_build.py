@@ -12,7 +12,7 @@ from tickerlake import session
 from tickerlake.operators.indicators import daily_returns, rolling_metrics
 from tickerlake.operators.marts import company_dimension, performance_fact, ticker_report
 from tickerlake.operators.staging import stage_companies, stage_prices
-from tickerlake.plans import jobs
+from tickerlake.plans import build, jobs
 from tickerlake.plans.build import build_layers, check_report, gated_build
 
 COMPANY_SCHEMA = ("symbol string, _extracted_at timestamp, _source_series string, Name string, Sector string, "
@@ -89,3 +89,22 @@ def test_build_in_many_small_tasks_publishes(spark, tmp_path, monkeypatch):
     rows = gated_build(layers).collect()
     assert len(rows) == 113
     assert all(r.report_published for r in rows)
+
+
+def test_all_steps_of_a_large_build_run_in_small_tasks(spark, tmp_path, monkeypatch):
+    """Every stored layer is computed in as many tasks as its rows need; the session keeps its own settings."""
+    names = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    own, used = [spark.conf.get(n) for n in names], {}
+
+    def publish(df, path):
+        used[path.rpartition("/")[2]] = int(spark.conf.get(names[0]))
+        return plain(df, path)
+
+    plain = build.publish
+    monkeypatch.setattr(build, "publish", publish)
+    monkeypatch.setattr(session, "TASK_ROWS", 10)
+    layers = build_layers(spark, _raw(spark, False), None, str(tmp_path / "ws"), dt.datetime(2026, 6, 1))
+    check_report(layers)
+    assert {"stg_daily_prices", "int_daily_returns", "int_rolling_windows", "check_report"} <= set(used)
+    assert set(used.values()) == {6}
+    assert [spark.conf.get(n) for n in names] == own

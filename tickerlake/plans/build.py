@@ -18,6 +18,7 @@ from tickerlake.operators import quality as q
 from tickerlake.operators.indicators import daily_returns, rolling_metrics
 from tickerlake.operators.marts import company_dimension, performance_fact, ticker_report
 from tickerlake.operators.staging import stage_companies, stage_prices
+from tickerlake.session import small_tasks
 from tickerlake.sources.tables import RAW_DAILY, RAW_OVERVIEW, RAW_WEEKLY, publish
 
 PRICE_FACT_MODEL = "fct_daily_prices"
@@ -53,9 +54,17 @@ def build_layers(spark: SparkSession, raw: dict[str, DataFrame], snapshot: DataF
     folder of the workspace. It builds on ``snapshot``, which is not copied, or
     starts from scratch when there is none.
     """
+    with small_tasks(spark, raw[RAW_DAILY].count()):
+        return _build_layers(spark, raw, snapshot, workspace, loaded_at, fact_path)
+
+
+def _build_layers(spark: SparkSession, raw: dict[str, DataFrame], snapshot: DataFrame | None, workspace: str,
+                  loaded_at, fact_path: str | None) -> LayerTables:
     closes = Observation("closes")
+    # Dealt out evenly first, since staging sorts what a task reads, and a file may hold any number of rows in one piece.
+    daily = raw[RAW_DAILY].repartition("symbol", "trade_date", "_extracted_at")
     staged = publish(
-        stage_prices(raw[RAW_DAILY]).observe(closes, F.min("close_price").alias("low"), F.max("close_price").alias("high")),
+        stage_prices(daily).observe(closes, F.min("close_price").alias("low"), F.max("close_price").alias("high")),
         f"{workspace}/stg_daily_prices")
     companies = publish(stage_companies(raw[RAW_OVERVIEW]), f"{workspace}/stg_companies")
     returns = publish(daily_returns(staged), f"{workspace}/int_daily_returns")
@@ -120,13 +129,14 @@ def _summaries(t: LayerTables) -> list[DataFrame]:
 
 def check_report(t: LayerTables) -> DataFrame:
     """One row per declared check: model, check, severity, failures and status."""
-    parts = _summaries(t)
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
-    # A check that spans tables has a part from each.
-    whole = summary.groupBy("model", "check_name", "severity").agg(F.sum("failures").alias("failures"))
-    return publish(q.graded(whole), f"{t.workspace}/check_report")
+    with small_tasks(t.spark, t.staged_prices.count()):
+        parts = _summaries(t)
+        summary = parts[0]
+        for p in parts[1:]:
+            summary = summary.unionByName(p)
+        # A check that spans tables has a part from each.
+        whole = summary.groupBy("model", "check_name", "severity").agg(F.sum("failures").alias("failures"))
+        return publish(q.graded(whole), f"{t.workspace}/check_report")
 
 
 def report_to_check(t: LayerTables) -> DataFrame:
